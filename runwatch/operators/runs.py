@@ -68,24 +68,29 @@ def rejection_reason() -> F.Column:
     return F.when(F.col("status") == RUN_RUNNING, F.lit("unfinished")).when(missing, F.lit("missing_value"))
 
 
-def latest_reports(run_log: DataFrame) -> DataFrame:
-    """Each keyed run's latest report (greatest ``logged_at``, then ``started_at``), conformed.
-
-    The choice is a ``max`` over a struct led by (logged_at, started_at), so
-    partial aggregation collapses a run's reports before the shuffle and a
-    heavily reported key cannot overload one task.  Remaining ties are broken
-    by the other columns, which makes reruns reproducible; exact repeats
-    collapse.  Adds ``reason``: NULL for publishable runs.
+def latest_raw_reports(keyed: DataFrame) -> DataFrame:
+    """Each keyed run's latest report as logged (greatest ``logged_at``, then ``started_at``).
+
+    ``keyed`` holds reports with their run key (see :func:`keyed_reports`), or
+    rows of this function's own output: the choice is a ``max`` over a struct
+    led by (logged_at, started_at), which is associative, so merging stored
+    latest reports with new ones gives the same result as one pass over all
+    reports.  Partial aggregation collapses a run's reports before the
+    shuffle, so a heavily reported key cannot overload one task.  Remaining
+    ties are broken by the other columns, which makes reruns reproducible.
     """
     latest = F.max(F.struct("logged_at", "started_at", *_REPORT_FIELDS)).alias("r")
-    runs = (
-        keyed_reports(run_log)
-        .where(F.col("run_id").isNotNull())
-        .groupBy("run_id")
-        .agg(latest)
-        .select("run_id", "r.*")
-    )
-    return conform_report(runs).withColumn("reason", rejection_reason())
+    return keyed.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "r.*")
+
+
+def publishable(latest_raw: DataFrame) -> DataFrame:
+    """Conform latest reports and add ``reason``: NULL when the run can be published."""
+    return conform_report(latest_raw).withColumn("reason", rejection_reason())
+
+
+def latest_reports(run_log: DataFrame) -> DataFrame:
+    """Each keyed run's latest report, conformed, with ``reason`` (NULL for publishable runs)."""
+    return publishable(latest_raw_reports(keyed_reports(run_log)))
 
 
 def run_log_ingest(run_log: DataFrame) -> DataFrame:
