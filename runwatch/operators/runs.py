@@ -68,7 +68,7 @@ def rejection_reason() -> F.Column:
     return F.when(F.col("status") == RUN_RUNNING, F.lit("unfinished")).when(missing, F.lit("missing_value"))
 
 
-def latest_raw_reports(keyed: DataFrame) -> DataFrame:
+def latest_raw_reports(keyed: DataFrame, with_messages: bool = True) -> DataFrame:
     """Each keyed run's latest report as logged (greatest ``logged_at``, then ``started_at``).
 
     ``keyed`` holds reports with their run key (see :func:`keyed_reports`), or
@@ -78,8 +78,13 @@ def latest_raw_reports(keyed: DataFrame) -> DataFrame:
     reports.  Partial aggregation collapses a run's reports before the
     shuffle, so a heavily reported key cannot overload one task.  Remaining
     ties are broken by the other columns, which makes reruns reproducible.
+
+    ``error_message`` is the last field of the ordering, so leaving it out
+    (``with_messages=False``) selects a report that agrees on every other
+    field, while the shuffle no longer carries multi-kilobyte traces.
     """
-    latest = F.max(F.struct("logged_at", "started_at", *_REPORT_FIELDS)).alias("r")
+    fields = _REPORT_FIELDS if with_messages else _REPORT_FIELDS[:-1]
+    latest = F.max(F.struct("logged_at", "started_at", *fields)).alias("r")
     return keyed.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "r.*")
 
 
@@ -88,18 +93,21 @@ def publishable(latest_raw: DataFrame) -> DataFrame:
     return conform_report(latest_raw).withColumn("reason", rejection_reason())
 
 
-def latest_reports(run_log: DataFrame) -> DataFrame:
+def latest_reports(run_log: DataFrame, with_messages: bool = True) -> DataFrame:
     """Each keyed run's latest report, conformed, with ``reason`` (NULL for publishable runs)."""
-    return publishable(latest_raw_reports(keyed_reports(run_log)))
+    return publishable(latest_raw_reports(keyed_reports(run_log), with_messages))
 
 
-def run_log_ingest(run_log: DataFrame) -> DataFrame:
+def run_log_ingest(run_log: DataFrame, with_messages: bool = True) -> DataFrame:
     """The ``batch_runs`` table: one conformed row per finished, complete run.
 
     Status spelling, case and blanks are kept as reported; only the exact
-    values count as success or failure downstream.
+    values count as success or failure downstream.  With
+    ``with_messages=False`` the ``error_message`` column is left out (same
+    rows otherwise), for jobs that never read it.
     """
-    return latest_reports(run_log).where(F.col("reason").isNull()).select(*RUN_COLUMNS)
+    columns = RUN_COLUMNS if with_messages else [c for c in RUN_COLUMNS if c != "error_message"]
+    return latest_reports(run_log, with_messages).where(F.col("reason").isNull()).select(*columns)
 
 
 def run_log_quarantine(run_log: DataFrame) -> DataFrame:
@@ -117,7 +125,9 @@ def run_log_quarantine(run_log: DataFrame) -> DataFrame:
         .distinct()
         .select(*QUARANTINE_COLUMNS[:-1], F.lit("missing_key").alias("reason"))
     )
-    rejected = latest_reports(run_log).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    rejected = latest_reports(run_log, with_messages=False).where(F.col("reason").isNotNull()).select(
+        *QUARANTINE_COLUMNS
+    )
     return unkeyed.unionByName(rejected)
 
 

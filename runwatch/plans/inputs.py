@@ -57,6 +57,11 @@ class Inputs:
         """``batch_runs``: the conformed run log (orphan runs included)."""
         return run_log_ingest(self.run_log)
 
+    @cached_property
+    def lean_runs(self) -> DataFrame:
+        """``batch_runs`` without ``error_message``: same rows, for jobs that never read messages."""
+        return run_log_ingest(self.run_log, with_messages=False)
+
     @cached_property
     def jobs(self) -> DataFrame:
         """``batch_jobs``: the current catalog."""
@@ -66,15 +71,15 @@ class Inputs:
     def checks(self) -> DataFrame:
         """``data_quality_checks`` over all conformed runs."""
         return quality_ledger(
-            self.runs, self.booking_extract, self.booking_loads, self.provider_registry, self.check_rules
+            self.lean_runs, self.booking_extract, self.booking_loads, self.provider_registry, self.check_rules
         )
 
     @cached_property
     def patterns(self) -> DataFrame:
         """``incident_patterns`` over all conformed runs."""
-        return incident_patterns(self.runs, self.error_playbook)
+        return incident_patterns(self.lean_runs, self.error_playbook)
 
     @cached_property
     def mart(self) -> DataFrame:
         """``mart_daily_job_health`` over the conformed runs of catalogued jobs."""
-        return daily_job_health(self.runs, self.jobs)
+        return daily_job_health(self.lean_runs, self.jobs)

@@ -51,18 +51,18 @@ def quality_ledger_build(spark: SparkSession, folder: str) -> DataFrame:
 def sla_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogued runs with their SLA and whether they breached it."""
     i = Inputs(spark, folder)
-    return health.sla_flags(i.runs, i.jobs)
+    return health.sla_flags(i.lean_runs, i.jobs)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of totals over all runs."""
-    return health.run_summary(Inputs(spark, folder).runs)
+    return health.run_summary(Inputs(spark, folder).lean_runs)
 
 
 def sla_breach_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of catalogued runs that breached their SLA."""
     i = Inputs(spark, folder)
-    return health.sla_breach_count(i.runs, i.jobs)
+    return health.sla_breach_count(i.lean_runs, i.jobs)
 
 
 def quality_failure_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,48 +73,48 @@ def quality_failure_count(spark: SparkSession, folder: str) -> DataFrame:
 def monitoring_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The five headline figures in one row."""
     i = Inputs(spark, folder)
-    return health.monitoring_summary(i.runs, i.jobs, i.checks)
+    return health.monitoring_summary(i.lean_runs, i.jobs, i.checks)
 
 
 def job_reliability_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: runs, failures, breaches, success rate, mean duration and last start."""
     i = Inputs(spark, folder)
-    return health.job_reliability_scorecard(i.runs, i.jobs)
+    return health.job_reliability_scorecard(i.lean_runs, i.jobs)
 
 
 def owner_team_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """The daily health mart split by owning team."""
     i = Inputs(spark, folder)
-    return health.owner_team_daily_health(i.runs, i.jobs)
+    return health.owner_team_daily_health(i.lean_runs, i.jobs)
 
 
 def domain_health_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, failures and breaches by domain and criticality, with subtotals and a total."""
     i = Inputs(spark, folder)
-    return health.domain_health_rollup(i.runs, i.jobs)
+    return health.domain_health_rollup(i.lean_runs, i.jobs)
 
 
 def job_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's most recent run."""
     i = Inputs(spark, folder)
-    return health.job_latest_status(i.runs, i.jobs)
+    return health.job_latest_status(i.lean_runs, i.jobs)
 
 
 def jobs_without_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogued jobs that never reported a run."""
     i = Inputs(spark, folder)
-    return health.jobs_without_runs(i.jobs, i.runs)
+    return health.jobs_without_runs(i.jobs, i.lean_runs)
 
 
 def orphan_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of job ids missing from the catalog, per job id."""
     i = Inputs(spark, folder)
-    return health.orphan_runs(i.runs, i.jobs)
+    return health.orphan_runs(i.lean_runs, i.jobs)
 
 
 def mean_time_between_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: failures and the mean time between consecutive failures."""
-    return health.mean_time_between_failures(Inputs(spark, folder).runs)
+    return health.mean_time_between_failures(Inputs(spark, folder).lean_runs)
 
 
 def run_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def late_run_reports(spark: SparkSession, folder: str) -> DataFrame:
 def attach_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed run with remediation advice for its error code."""
     i = Inputs(spark, folder)
-    return incidents.attach_recommendation(i.runs, i.error_playbook)
+    return incidents.attach_recommendation(i.lean_runs, i.error_playbook)
 
 
 def top_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,18 +149,18 @@ def recurring_failures(spark: SparkSession, folder: str) -> DataFrame:
 def approx_incident_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Recurring failure patterns with the distinct-job count estimated."""
     i = Inputs(spark, folder)
-    return incidents.approx_incident_patterns(i.runs, i.error_playbook)
+    return incidents.approx_incident_patterns(i.lean_runs, i.error_playbook)
 
 
 def windowed_incident_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Failure patterns recurring within a sliding seven-day window."""
     i = Inputs(spark, folder)
-    return incidents.windowed_incident_patterns(i.runs, i.error_playbook, window_days=7)
+    return incidents.windowed_incident_patterns(i.lean_runs, i.error_playbook, window_days=7)
 
 
 def error_code_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Failed runs per business date and error code, with the date's share."""
-    return incidents.error_code_daily_trend(Inputs(spark, folder).runs)
+    return incidents.error_code_daily_trend(Inputs(spark, folder).lean_runs)
 
 
 # ---- data quality --------------------------------------------------------------------
@@ -196,14 +196,14 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 def run_load_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """All five load checks measured for every non-failed run."""
     i = Inputs(spark, folder)
-    m = quality.run_measurements(i.runs, i.booking_extract, i.booking_loads, i.provider_registry, i.check_rules)
+    m = quality.run_measurements(i.lean_runs, i.booking_extract, i.booking_loads, i.provider_registry, i.check_rules)
     return m.select("run_id", "check_name", "failed_records")
 
 
 def check_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Each measurement judged against its rule's threshold."""
     i = Inputs(spark, folder)
-    m = quality.run_measurements(i.runs, i.booking_extract, i.booking_loads, i.provider_registry, i.check_rules)
+    m = quality.run_measurements(i.lean_runs, i.booking_extract, i.booking_loads, i.provider_registry, i.check_rules)
     return quality.check_verdict(m, i.check_rules).select(
         "run_id", "check_name", "failed_records", "threshold_failed_records", "status"
     )
@@ -211,19 +211,19 @@ def check_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 def completion_gate(spark: SparkSession, folder: str) -> DataFrame:
     """One failing completion check per failed run."""
-    return quality.completion_gate(Inputs(spark, folder).runs)
+    return quality.completion_gate(Inputs(spark, folder).lean_runs)
 
 
 def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily pass and fail counts per quality check."""
     i = Inputs(spark, folder)
-    return quality.check_failure_rates(i.checks, i.runs)
+    return quality.check_failure_rates(i.checks, i.lean_runs)
 
 
 def reported_vs_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Loader runs whose reported counts disagree with the rows extracted and loaded."""
     i = Inputs(spark, folder)
-    return quality.reported_vs_loaded_rows(i.runs, i.booking_extract, i.booking_loads)
+    return quality.reported_vs_loaded_rows(i.lean_runs, i.booking_extract, i.booking_loads)
 
 
 def load_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +237,7 @@ def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     tables = {
         "batch_jobs": i.jobs,
-        "batch_runs": i.runs,
+        "batch_runs": i.lean_runs,
         "data_quality_checks": i.checks,
         "incident_patterns": i.patterns,
         "mart_daily_job_health": i.mart,
@@ -262,7 +262,7 @@ def failed_critical_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def failed_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Failed quality checks with run date and job name, newest first."""
     i = Inputs(spark, folder)
-    return reports.failed_quality_checks(i.checks, i.runs, i.jobs)
+    return reports.failed_quality_checks(i.checks, i.lean_runs, i.jobs)
 
 
 # ---- order-dependent questions ------------------------------------------------------------
@@ -270,29 +270,29 @@ def failed_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def consecutive_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs failing on at least three consecutive runs."""
-    return timeline.consecutive_failure_streaks(Inputs(spark, folder).runs, min_runs=3)
+    return timeline.consecutive_failure_streaks(Inputs(spark, folder).lean_runs, min_runs=3)
 
 
 def sla_breach_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs breaching their SLA on at least three consecutive runs."""
     i = Inputs(spark, folder)
-    return timeline.sla_breach_streaks(i.runs, i.jobs, min_runs=3)
+    return timeline.sla_breach_streaks(i.lean_runs, i.jobs, min_runs=3)
 
 
 def retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """For each failed run, the first later success of the same job and business date."""
-    return timeline.retry_recovery(Inputs(spark, folder).runs)
+    return timeline.retry_recovery(Inputs(spark, folder).lean_runs)
 
 
 def sla_breaches_as_of_run(spark: SparkSession, folder: str) -> DataFrame:
     """Runs judged against the SLA in force when they started."""
     i = Inputs(spark, folder)
-    return timeline.sla_breaches_as_of_run(i.runs, i.job_catalog)
+    return timeline.sla_breaches_as_of_run(i.lean_runs, i.job_catalog)
 
 
 def run_concurrency_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the most runs executing at one instant."""
-    return timeline.run_concurrency_peak(Inputs(spark, folder).runs)
+    return timeline.run_concurrency_peak(Inputs(spark, folder).lean_runs)
 
 
 # ---- duration statistics ----------------------------------------------------------------------
@@ -300,20 +300,20 @@ def run_concurrency_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: approximate median and 95th-percentile duration."""
-    return statistics.job_duration_quantiles(Inputs(spark, folder).runs)
+    return statistics.job_duration_quantiles(Inputs(spark, folder).lean_runs)
 
 
 def sla_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested SLA per job from its successful durations."""
     i = Inputs(spark, folder)
-    return statistics.sla_recommendation(i.runs, i.jobs, min_runs=20, headroom_percent=20)
+    return statistics.sla_recommendation(i.lean_runs, i.jobs, min_runs=20, headroom_percent=20)
 
 
 def duration_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Runs far from their job's median duration, by median absolute deviation."""
-    return statistics.duration_anomaly_flags(Inputs(spark, folder).runs, min_runs=10, threshold=5.0)
+    return statistics.duration_anomaly_flags(Inputs(spark, folder).lean_runs, min_runs=10, threshold=5.0)
 
 
 def approx_daily_active_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Per business date: runs and estimated active and failing jobs."""
-    return statistics.approx_daily_active_jobs(Inputs(spark, folder).runs)
+    return statistics.approx_daily_active_jobs(Inputs(spark, folder).lean_runs)
