@@ -308,3 +308,26 @@ def load_violation_rows(
     return flagged.select(
         "run_id", "booking_id", "provider_id", "booking_status", "loaded_at", F.explode(reasons).alias("reason")
     )
+
+
+def provider_load_quality(
+    loads: DataFrame,
+    registry: DataFrame,
+    accepted: Sequence[str] = ACCEPTED_BOOKING_STATUSES,
+) -> DataFrame:
+    """Per provider and load date: loaded rows and rows breaking each row-level load rule.
+
+    Shows a bad upstream provider even when its rows are spread thinly over
+    many runs.  A busy provider is reduced map-side by the grouping; the
+    registry lookup joins the small set of distinct unknown providers.
+    """
+    missing = unknown_keys(loads, registry, "provider_id").withColumn("_unknown", F.lit(True))
+    flagged = loads.join(missing, "provider_id", "left")
+    return flagged.groupBy("provider_id", F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.count_distinct("run_id").alias("runs"),
+        count_where(F.col("booking_id").isNull()).alias("null_keys"),
+        count_where(not_accepted("booking_status", accepted)).alias("status_not_accepted"),
+        count_where(F.coalesce(F.col("_unknown"), F.lit(False))).alias("unknown_provider_rows"),
+        count_where(F.col("amount") < 0).alias("negative_amounts"),
+    )

@@ -151,14 +151,23 @@ def late_run_reports(run_log: DataFrame, late_after_hours: int = 24) -> DataFram
 
     A report is final unless its status is exactly ``RUNNING``.  Its lag runs
     from the run's end (reported, else start plus duration) to ``logged_at``.
-    Exact repeated rows count once.
+    Exact repeated rows count once: rows are deduplicated on the columns the
+    figures use plus a 96-bit fingerprint (two independent hashes) of all
+    columns, so the shuffle does not carry the long message texts.
     """
     end = F.coalesce(F.col("completed_at"), timestamp_plus_seconds("started_at", "duration_seconds"))
-    lag_micros = F.unix_micros("logged_at") - F.unix_micros(end)
+    everything = [F.col(c) for c in run_log.columns]
+    fingerprinted = run_log.select(
+        "business_date",
+        "status",
+        "logged_at",
+        (F.unix_micros("logged_at") - F.unix_micros(end)).alias("lag_micros"),
+        F.xxhash64(*everything).alias("_h1"),
+        F.hash(*everything).alias("_h2"),
+    )
     finals = (
-        run_log.distinct()
+        fingerprinted.distinct()
         .where(F.coalesce(F.col("status") != RUN_RUNNING, F.lit(True)))
-        .select("business_date", lag_micros.alias("lag_micros"))
         .where(F.col("lag_micros").isNotNull())
     )
     hour = 3_600_000_000

@@ -8,7 +8,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions import RUN_FAILED, RUN_SUCCESS, seconds_between, sla_breached
@@ -159,56 +159,29 @@ def sla_breaches_as_of_run(runs: DataFrame, job_catalog: DataFrame) -> DataFrame
 def run_concurrency_peak(runs: DataFrame, lock_code: str = "TARGET_LOCK") -> DataFrame:
     """Per UTC day, the most runs executing at one instant, the earliest such instant and lock failures.
 
-    Each run occupies ``[started_at, completed_at)``.  Starts (+1) and ends (-1)
-    are first summed per instant, which bounds a day's rows by the number of
-    distinct instants in it rather than by the number of runs; the running
-    count is then a per-day window plus a carry-in from all earlier days (one
-    row per calendar day).
+    Each run occupies ``[started_at, completed_at)``.  Starts (+1) and ends
+    (-1) are summed per instant, and every calendar midnight between the first
+    and last instant adds a zero change, so each day has an instant at its
+    start.  The number of runs active at an instant is the running sum of the
+    changes up to and including it, computed with global positions along time
+    (no window over a day or over all history); a day's peak is then a plain
+    aggregation.
     """
     spans = runs.where(F.col("completed_at") > F.col("started_at")).select("started_at", "completed_at")
-    deltas = (
-        spans.select(F.col("started_at").alias("t"), F.lit(1).alias("d"))
-        .unionByName(spans.select(F.col("completed_at").alias("t"), F.lit(-1).alias("d")))
-        .groupBy("t")
-        .agg(F.sum("d").cast("long").alias("d"))
-        .withColumn("day", F.to_date("t"))
-    )
-    daily_net = deltas.groupBy("day").agg(F.sum("d").alias("net"))
-    bounds = deltas.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    carried = calendar.join(daily_net, "day", "left").select(
-        "day",
-        F.coalesce(
-            F.sum("net").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).cast("long").alias("carry_in"),
-    )
-    within = Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    instants = deltas.select("day", "t", F.sum("d").over(within).alias("running"))
-    per_day_events = (
-        instants.join(carried, "day")
-        .withColumn("active", F.col("running") + F.col("carry_in"))
-        .groupBy("day")
-        .agg(
-            F.max("active").alias("event_peak"),
-            F.min(F.struct((-F.col("active")).alias("neg_active"), F.col("t").alias("t"))).alias("_best"),
-            F.bool_or(F.col("t") == F.to_timestamp(F.col("day"))).alias("_event_at_midnight"),
-        )
-    )
-    # The count at midnight is the carry-in unless an event at midnight itself changed it
-    # (that instant is then one of the event instants).
-    at_midnight = F.when(F.coalesce(F.col("_event_at_midnight"), F.lit(False)), F.lit(None)).otherwise(
-        F.col("carry_in")
-    )
-    midnight_wins = at_midnight.isNotNull() & (
-        F.col("event_peak").isNull() | (at_midnight >= F.col("event_peak"))
-    )
+    changes = spans.select(F.col("started_at").alias("t"), F.lit(1).alias("d")).unionByName(
+        spans.select(F.col("completed_at").alias("t"), F.lit(-1).alias("d"))
+    )
+    bounds = changes.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    midnights = bounds.select(
+        F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")
+    ).select(F.to_timestamp("day").alias("t"), F.lit(0).alias("d"))
+    per_instant = changes.unionByName(midnights).groupBy("t").agg(F.sum("d").cast("long").alias("d"))
+    positioned = with_positions(per_instant, ["t"], sums={"_before": F.col("d")})
+    active = positioned.select(F.to_date("t").alias("day"), "t", (F.col("_before") + F.col("d")).alias("active"))
     peaks = (
-        carried.join(per_day_events, "day", "left")
-        .select(
-            "day",
-            F.greatest(at_midnight, F.col("event_peak")).alias("peak_runs"),
-            F.when(midnight_wins, F.to_timestamp(F.col("day"))).otherwise(F.col("_best.t")).alias("peak_at"),
-        )
+        active.groupBy("day")
+        .agg(F.max(F.struct("active", (-F.unix_micros("t")).alias("neg_t"), "t")).alias("p"))
+        .select("day", F.col("p.active").alias("peak_runs"), F.col("p.t").alias("peak_at"))
         .where(F.col("peak_runs") > 0)
     )
     locks = (

@@ -25,6 +25,11 @@ def job_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).jobs
 
 
+def job_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs left out of ``batch_jobs``: newest revision lacks a required value."""
+    return catalog.job_catalog_rejects(Inputs(spark, folder).job_catalog)
+
+
 def job_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every job definition with its validity period."""
     return catalog.job_catalog_history(Inputs(spark, folder).job_catalog)
@@ -232,6 +237,12 @@ def load_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.load_violation_rows(i.booking_loads, i.provider_registry)
 
 
+def provider_load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider and load date: loaded rows and rows breaking each row-level load rule."""
+    i = Inputs(spark, folder)
+    return quality.provider_load_quality(i.booking_loads, i.provider_registry)
+
+
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of every declared NOT NULL, primary key and foreign key of the five tables."""
     i = Inputs(spark, folder)
