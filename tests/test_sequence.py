@@ -109,3 +109,30 @@ def test_concurrency_peak_matches_sweep(spark):
         1: (2, t(2024, 1, 1, 23, 30), 1),
         2: (2, t(2024, 1, 2, 0, 0), 0),
     }
+
+
+def test_positions_hold_for_any_partitioning(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up keys and values; a third of the rows share one key.
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "c"]), st.integers(0, 50), st.booleans()),
+        min_size=1,
+        max_size=120,
+    )
+
+    @settings(max_examples=6, deadline=None)
+    @given(rows=rows_strategy, parts=st.integers(1, 9))
+    def check(rows, parts):
+        data = [(k, v, f, i) for i, (k, v, f) in enumerate(rows)]
+        df = spark.createDataFrame(data, "k STRING, v INT, f BOOLEAN, id INT")
+        out = with_positions(df, ["k", "v", "id"], {"pos": F.lit(True), "flags": F.col("f")}, parts)
+        got = {r.id: (r.pos, r.flags) for r in out.collect()}
+        ordered = sorted(data, key=lambda r: (r[0], r[1], r[3]))
+        seen = 0
+        for pos, (_, _, f, i) in enumerate(ordered):
+            assert got[i] == (pos, seen)
+            seen += int(f)
+
+    check()
