@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.functions import ratio_half_up
