@@ -30,9 +30,13 @@ def job_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.job_catalog_rejects(Inputs(spark, folder).job_catalog)
 
 
-def job_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every job definition with its validity period."""
-    return catalog.job_catalog_history(Inputs(spark, folder).job_catalog)
+def job_catalog_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Every version of every job definition with its validity period, merged into a stored history."""
+    from runwatch.plans.incremental import refresh_catalog_history
+    from runwatch.sources import work_folder
+
+    path = history_path or work_folder(spark, "job_catalog_history")
+    return refresh_catalog_history(spark, path, Inputs(spark, folder).job_catalog)
 
 
 def daily_health_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:

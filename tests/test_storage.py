@@ -90,3 +90,19 @@ def test_run_store_matches_full_rebuild_in_any_order(spark, scratch):
     again = incremental.run_report_store(spark, f"{scratch}/store")
     incremental.merge_run_reports(again, parts[1], "b1-redelivered")
     assert sorted(incremental.published_runs(again).collect()) == expected
+
+
+def test_catalog_history_merged_in_parts_equals_whole(spark, scratch, data_root):
+    from runwatch.operators import catalog
+    from runwatch.plans.incremental import refresh_catalog_history
+    from runwatch.sources import read_input
+
+    feed = read_input(spark, f"{data_root}/sf0.001", "job_catalog")
+    early = feed.where(F.col("updated_at") < "2025-09-01")
+    late = feed.where(F.col("updated_at") >= "2025-09-01")
+    refresh_catalog_history(spark, f"{scratch}/h", late)
+    merged = refresh_catalog_history(spark, f"{scratch}/h", early)
+    whole = catalog.job_catalog_history(feed)
+    assert sorted(merged.collect()) == sorted(whole.select(*catalog.HISTORY_COLUMNS).collect())
+    per_job = merged.groupBy("job_id").agg(F.sum(F.col("is_current").cast("int")).alias("current"))
+    assert per_job.where(F.col("current") != 1).count() == 0
