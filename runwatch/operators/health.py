@@ -15,7 +15,7 @@ busy job) when the catalog is large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.functions import (
@@ -247,3 +247,22 @@ def mean_time_between_failures(runs: DataFrame) -> DataFrame:
     return failures.withColumn(
         "mtbf_hours", F.when(F.col("failures") > 1, span_hours / (F.col("failures") - 1)).cast("double")
     )
+
+
+def job_sla_compliance_trend(runs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per catalogued job and ISO week of business date: runs, share within SLA, change from the job's previous week.
+
+    The week-over-week change is a window over each job's weekly rows (one
+    row per week), never over its runs.
+    """
+    weekly = (
+        _matched_runs(runs, jobs)
+        .groupBy("job_id", F.date_trunc("week", "business_date").cast("date").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            count_where(~F.col("sla_breached")).alias("within_sla"),
+        )
+        .withColumn("compliance_pct", ratio_half_up(F.col("within_sla") * 100, F.col("runs")))
+    )
+    previous = F.lag("compliance_pct").over(Window.partitionBy("job_id").orderBy("week_start"))
+    return weekly.withColumn("change_pct", F.round(F.col("compliance_pct") - previous, 2))

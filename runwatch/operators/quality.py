@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch import schemas
@@ -331,3 +331,37 @@ def provider_load_quality(
         count_where(F.coalesce(F.col("_unknown"), F.lit(False))).alias("unknown_provider_rows"),
         count_where(F.col("amount") < 0).alias("negative_amounts"),
     )
+
+
+def check_rule_drift(checks: DataFrame, runs: DataFrame, trailing_days: int = 28, factor: float = 2.0) -> DataFrame:
+    """Checks whose daily failure rate rises well above their trailing rate: an early alarm for a rule going bad.
+
+    Per check and business date: checks, failures, the day's failure rate, and
+    the failure rate over the previous ``trailing_days`` days (by calendar
+    range, not row count).  ``drifting`` is true when the day's rate exceeds
+    ``factor`` times the trailing rate and at least two checks failed that day.
+    The trailing sums are windows over each check's daily rows.
+    """
+    daily = (
+        checks.join(runs.select("run_id", "business_date"), "run_id")
+        .groupBy("check_name", "business_date")
+        .agg(F.count(F.lit(1)).alias("checks"), count_where(F.col("status") == CHECK_FAIL).alias("failed"))
+    )
+    day_number = F.datediff(F.col("business_date"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("check_name").orderBy(day_number).rangeBetween(-trailing_days, -1)
+    with_trailing = daily.select(
+        "*",
+        F.sum("checks").over(trailing).alias("trailing_checks"),
+        F.sum("failed").over(trailing).alias("trailing_failed"),
+    )
+    rate = ratio_half_up(F.col("failed") * 100, F.col("checks"))
+    trailing_rate = ratio_half_up(F.col("trailing_failed") * 100, F.col("trailing_checks"))
+    return with_trailing.select(
+        "check_name",
+        "business_date",
+        "checks",
+        "failed",
+        rate.alias("fail_rate"),
+        trailing_rate.alias("trailing_fail_rate"),
+        ((rate > trailing_rate * factor) & (F.col("failed") >= 2)).alias("drifting"),
+    )

@@ -91,6 +91,12 @@ def job_reliability_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return health.job_reliability_scorecard(i.lean_runs, i.jobs)
 
 
+def job_sla_compliance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job and week: share of runs within SLA and the change from the previous week."""
+    i = Inputs(spark, folder)
+    return health.job_sla_compliance_trend(i.lean_runs, i.jobs)
+
+
 def owner_team_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """The daily health mart split by owning team."""
     i = Inputs(spark, folder)
@@ -229,6 +235,12 @@ def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_failure_rates(i.checks, i.lean_runs)
 
 
+def check_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks whose daily failure rate rises well above their trailing 28-day rate."""
+    i = Inputs(spark, folder)
+    return quality.check_rule_drift(i.checks, i.lean_runs, trailing_days=28, factor=2.0)
+
+
 def reported_vs_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Loader runs whose reported counts disagree with the rows extracted and loaded."""
     i = Inputs(spark, folder)
