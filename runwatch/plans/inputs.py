@@ -15,9 +15,15 @@ from runwatch.sources import read_input
 
 
 class Inputs:
-    """The raw inputs under ``folder`` and the monitoring tables derived from them (all lazy DataFrames)."""
+    """The raw inputs under ``folder`` and the monitoring tables derived from them (all lazy DataFrames).
+
+    All instants in the inputs are UTC, and calendar days, hourly windows and
+    exported offsets are defined in UTC, so the session time zone is set to
+    UTC here.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.folder = folder
 
