@@ -62,6 +62,19 @@ def _touched_runs(store: LatestRowStore, dates: DataFrame) -> DataFrame:
     return incremental.published_runs_of(store, dates)
 
 
+def _touched_dates(spark: SparkSession, store: LatestRowStore, batch: DataFrame) -> DataFrame:
+    """Business dates a micro-batch changes: its own, plus the stored dates of runs it moves elsewhere.
+
+    Read before the merge, while the store still holds the old dates.  The
+    result is one row per calendar day, so it is collected and rebuilt as a
+    small DataFrame that no longer depends on the store.
+    """
+    keys = runs.keyed_reports(batch).where(F.col("run_id").isNotNull()).select("run_id").distinct()
+    previous = store.read().select("run_id", "business_date").join(keys, "run_id", "left_semi")
+    days = batch.select("business_date").union(previous.select("business_date")).distinct().collect()
+    return spark.createDataFrame([(r[0],) for r in days], "business_date DATE")
+
+
 class RunStreamTables:
     """Folders of the tables a run-report stream maintains under ``base``."""
 
@@ -99,32 +112,34 @@ def start_run_log_stream(
     tables: RunStreamTables,
     checkpoint: str,
     jobs: DataFrame | None = None,
-    playbook: DataFrame | None = None,
     maintain: tuple[str, ...] = ("quarantine",),
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the stream: merge every micro-batch into the run store and maintain the listed tables.
 
     ``maintain`` may name ``quarantine``, ``mart`` (needs ``jobs``),
-    ``incident_patterns`` (needs ``playbook`` on read), ``hourly``,
-    ``sla_alerts`` and ``critical_alerts`` (both need ``jobs``).  ``trigger``
+    ``incident_patterns``, ``hourly``, ``sla_alerts`` and ``critical_alerts``
+    (both need ``jobs``).  ``trigger``
     is passed to ``DataStreamWriter.trigger`` (default: process what is
     available, then stop).
     """
     spark = reports.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
         store = incremental.run_report_store(spark, tables.store)
         batch_id = f"epoch-{epoch_id}"
-        dates = batch.select("business_date").distinct()
         if "sla_alerts" in maintain:
             _append_alerts(spark, _sla_alert_candidates(batch, jobs), tables.sla_alerts, ALERT_SCHEMA)
         if "critical_alerts" in maintain:
             _append_alerts(spark, _critical_candidates(batch, jobs), tables.critical_alerts, CRITICAL_SCHEMA)
+        derived = {"mart", "incident_patterns", "hourly"} & set(maintain)
+        if derived:
+            dates = _touched_dates(spark, store, batch)
         incremental.merge_run_reports(store, batch, batch_id)
         if "quarantine" in maintain:
             _quarantine_batch(batch, store, epoch_id, tables.quarantine)
-        if {"mart", "incident_patterns", "hourly"} & set(maintain):
+        if derived:
             # The touched dates' published runs feed up to three tables; keep them for this micro-batch.
             touched = _touched_runs(store, dates).persist()
             if "mart" in maintain:
@@ -134,6 +149,7 @@ def start_run_log_stream(
             if "hourly" in maintain:
                 _overwrite_dates(_hourly_parts(touched, dates), tables.hourly_parts)
             touched.unpersist()
+        batch.unpersist()
 
     writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -30,6 +30,13 @@ def _log_with_reports(spark):
             {"job_id": "job_c", "business_date": b.d("2024-01-04"), "started_at": b.ts("2024-01-04 04:45:00"),
              "status": "FAILED", "duration_seconds": 3000, "rows_read": 0, "rows_written": 0,
              "error_code": "UNMAPPED", "error_message": "late fix", "logged_at": b.ts("2024-01-20 00:00:00")},
+            # A run whose later report moves it to another business date.
+            {"run_id": "moved", "job_id": "job_a", "business_date": b.d("2024-01-02"),
+             "started_at": b.ts("2024-01-02 09:00:00"), "status": "SUCCESS", "duration_seconds": 10,
+             "rows_read": 1, "rows_written": 1, "logged_at": b.ts("2024-01-02 09:00:10")},
+            {"run_id": "moved", "job_id": "job_a", "business_date": b.d("2024-01-05"),
+             "started_at": b.ts("2024-01-02 09:00:00"), "status": "SUCCESS", "duration_seconds": 10,
+             "rows_read": 1, "rows_written": 1, "logged_at": b.ts("2024-01-19 00:00:00")},
         ],
     )
     return running.unionByName(final).unionByName(late)
