@@ -9,6 +9,8 @@ the range of durations rather than by the number of runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,15 +75,13 @@ def sla_recommendation(
     )
 
 
-def _lower_median(hist: DataFrame, value: str) -> DataFrame:
-    """Per job, the value at rank ceil(n / 2) of a (job_id, value, c) histogram, with n."""
-    by_job = Window.partitionBy("job_id")
-    cumulative = by_job.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        "job_id", value, F.sum("c").over(cumulative).alias("cum"), F.sum("c").over(by_job).alias("n")
-    )
+def _lower_median(hist: DataFrame, value: str, by: tuple[str, ...] = ("job_id",)) -> DataFrame:
+    """Per group, the value at rank ceil(n / 2) of a (*by, value, c) histogram, with n."""
+    group = Window.partitionBy(*by)
+    cumulative = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(*by, value, F.sum("c").over(cumulative).alias("cum"), F.sum("c").over(group).alias("n"))
     half = F.ceil(F.col("n") / 2)
-    return ranked.groupBy("job_id").agg(
+    return ranked.groupBy(*by).agg(
         F.min(F.when(F.col("cum") >= half, F.col(value))).alias("median"), F.max("n").alias("n")
     )
 
@@ -128,3 +128,45 @@ def approx_daily_active_jobs(runs: DataFrame, relative_error: float = 0.01) -> D
             "failing_jobs"
         ),
     )
+
+
+def job_runtime_regression(
+    runs: DataFrame,
+    recent_days: int = 7,
+    baseline_days: int = 28,
+    factor: float = 1.5,
+    min_runs: int = 5,
+) -> DataFrame:
+    """Jobs whose recent median duration grew well past their baseline median, before SLAs start breaking.
+
+    Periods are counted back from the latest business date in the data: the
+    last ``recent_days`` dates, and the ``baseline_days`` dates before them.
+    Medians are exact lower medians of successful runs, read from per-job,
+    per-period duration histograms.  A job is listed when both periods hold
+    at least ``min_runs`` successful runs; ``regressed`` is true when the
+    recent median exceeds ``factor`` times the baseline median.
+    """
+    successful = runs.where(F.col("status") == RUN_SUCCESS).select("job_id", "business_date", "duration_seconds")
+    latest = successful.agg(F.max("business_date")).first()[0]
+    if latest is None:
+        latest = dt.date(1970, 1, 1)
+    age = F.datediff(F.lit(latest), F.col("business_date"))
+    period = F.when(age < recent_days, F.lit("recent")).when(age < recent_days + baseline_days, F.lit("baseline"))
+    hist = (
+        successful.select("job_id", period.alias("period"), "duration_seconds")
+        .where(F.col("period").isNotNull())
+        .groupBy("job_id", "period", "duration_seconds")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    medians = _lower_median(hist, "duration_seconds", ("job_id", "period"))
+    wide = medians.groupBy("job_id").pivot("period", ["recent", "baseline"]).agg(
+        F.first("median").alias("median"), F.first("n").alias("runs")
+    )
+    return wide.where((F.col("recent_runs") >= min_runs) & (F.col("baseline_runs") >= min_runs)).select(
+        "job_id",
+        F.col("baseline_runs").cast("long"),
+        F.col("baseline_median").cast("long").alias("baseline_median_seconds"),
+        F.col("recent_runs").cast("long"),
+        F.col("recent_median").cast("long").alias("recent_median_seconds"),
+        (F.col("recent_median") > F.col("baseline_median") * factor).alias("regressed"),
+    )

@@ -341,6 +341,11 @@ def duration_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.duration_anomaly_flags(Inputs(spark, folder).lean_runs, min_runs=10, threshold=5.0)
 
 
+def job_runtime_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose median duration over the last 7 business dates exceeds 1.5 times the 28 dates before."""
+    return statistics.job_runtime_regression(Inputs(spark, folder).lean_runs, 7, 28, 1.5, 5)
+
+
 def approx_daily_active_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Per business date: runs and estimated active and failing jobs."""
     return statistics.approx_daily_active_jobs(Inputs(spark, folder).lean_runs)
