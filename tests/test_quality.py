@@ -81,3 +81,41 @@ def test_violation_rows_agree_with_counts(spark):
         ("r1", "unknown_provider"): 1,
         ("r2", "status_not_accepted"): 1,
     }
+
+
+def test_checks_match_brute_force_on_random_rows(spark):
+    from collections import Counter
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up rows: few runs, keys and providers, so repeats and NULLs are frequent.
+    row = st.tuples(
+        st.sampled_from(["r1", "r2", "r3"]),
+        st.one_of(st.none(), st.integers(1, 4)),
+        st.one_of(st.none(), st.sampled_from([10, 11, 99])),
+        st.one_of(st.none(), st.sampled_from(["CONFIRMED", "PENDING", "confirmed", " CANCELLED", ""])),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(loads=st.lists(row, min_size=1, max_size=40), extract_runs=st.lists(st.sampled_from(["r1", "r2", "r4"]), max_size=20))
+    def check(loads, extract_runs):
+        df = spark.createDataFrame([(r, k, p, s, 1.0, "EUR", T0, T0) for r, k, p, s in loads], schemas.BOOKING_LOADS)
+        ex = spark.createDataFrame([(r, i, 10, "pms", T0) for i, r in enumerate(extract_runs)], schemas.BOOKING_EXTRACT)
+        runs = {r for r, *_ in loads}
+        expected_null = {r: sum(1 for x in loads if x[0] == r and x[1] is None) for r in runs}
+        keys = Counter((x[0], x[1]) for x in loads if x[1] is not None)
+        expected_dup = {r: sum(n - 1 for (rr, _), n in keys.items() if rr == r) for r in runs}
+        ok = {"CONFIRMED", "CANCELLED", "PENDING", "COMPLETED"}
+        expected_bad = {r: sum(1 for x in loads if x[0] == r and x[3] not in ok) for r in runs}
+        expected_fk = {r: sum(1 for x in loads if x[0] == r and x[2] is not None and x[2] not in (10, 11)) for r in runs}
+        counts = Counter(extract_runs)
+        loaded = Counter(x[0] for x in loads)
+        expected_gap = {r: abs(counts[r] - loaded[r]) for r in set(counts) | set(loaded)}
+        assert _counts(quality.check_key_not_null(df)) == expected_null
+        assert _counts(quality.check_key_unique(df)) == expected_dup
+        assert _counts(quality.check_accepted_values(df)) == expected_bad
+        assert _counts(quality.check_foreign_key(df, _registry(spark))) == expected_fk
+        assert _counts(quality.check_row_count(ex, df)) == expected_gap
+
+    check()
