@@ -1,4 +1,4 @@
-"""Readers and writers: raw inputs, stored monitoring tables and CSV exports."""
+"""Readers and writers: raw inputs, stored monitoring tables, CSV exports and the incremental latest-row store."""
 
 from runwatch.sources.tables import (
     overwrite_table,
@@ -7,8 +7,10 @@ from runwatch.sources.tables import (
     work_folder,
 )
 from runwatch.sources.csv import csv_export, read_csv_table
+from runwatch.sources.upsert import LatestRowStore
 
 __all__ = [
+    "LatestRowStore",
     "csv_export",
     "overwrite_table",
     "read_csv_table",
