@@ -61,7 +61,8 @@ def train_text_model(documents: DataFrame, max_languages: int = 50) -> dict[str,
                     total += trigram_counts(text.as_py())
         for language, total in totals.items():
             buckets = np.flatnonzero(total)
-            yield pa.record_batch({"lang": [language] * len(buckets), "bucket": buckets, "n": total[buckets]})
+            names = pa.array([language] * len(buckets), pa.string())
+            yield pa.record_batch({"lang": names, "bucket": buckets, "n": total[buckets]})
 
     parts = known.select("text", "lang").mapInArrow(count, "lang string, bucket long, n long")
     model = {language: np.full(TRIGRAMS, 0.5) for language in languages}
