@@ -21,7 +21,7 @@ JOB_COLUMNS = schemas.BATCH_JOBS.fieldNames()
 _ATTRIBUTES = [c for c in JOB_COLUMNS if c != "job_id"]
 
 
-def cleaned_catalog(job_catalog: DataFrame) -> DataFrame:
+def cleaned_catalog(job_catalog: DataFrame, *others: str) -> DataFrame:
     """The feed with ``domain`` and ``criticality`` trimmed and lower-cased."""
     return job_catalog.select(
         "job_id",
@@ -32,19 +32,22 @@ def cleaned_catalog(job_catalog: DataFrame) -> DataFrame:
         "schedule_cron",
         clean_label("criticality").alias("criticality"),
         "updated_at",
+        *others,
     )
 
 
-def current_revisions(job_catalog: DataFrame) -> DataFrame:
+def current_revisions(job_catalog: DataFrame, prefer: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``job_id``: its revision with the greatest ``updated_at``.
 
     ``max`` over a struct led by ``updated_at`` picks the newest revision with
     a partial aggregation before the shuffle, so a job with very many
     revisions never lands whole in one task.  Ties at the newest instant are
-    broken deterministically by the remaining columns; exact repeats collapse.
+    broken by the greatest value of the columns ``prefer``, then by the remaining
+    columns; exact repeats collapse.
     """
-    newest = F.max(F.struct("updated_at", *_ATTRIBUTES)).alias("rev")
-    return cleaned_catalog(job_catalog).groupBy("job_id").agg(newest).select("job_id", "rev.*")
+    newest = F.max(F.struct("updated_at", *prefer, *_ATTRIBUTES)).alias("rev")
+    cleaned = cleaned_catalog(job_catalog, *prefer)
+    return cleaned.groupBy("job_id").agg(newest).select("job_id", "rev.*").drop(*prefer)
 
 
 def _missing_required() -> F.Column:

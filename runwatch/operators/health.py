@@ -160,8 +160,8 @@ def job_reliability_scorecard(runs: DataFrame, jobs: DataFrame) -> DataFrame:
 def domain_health_rollup(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Runs, failures and breaches per (domain, criticality), per domain and in total.
 
-    One ``rollup`` produces all three levels from a single shuffle; the
-    grouping id names the level.
+    Runs are first counted per domain and criticality, so that the ``rollup``
+    multiplies a few rows only; the grouping id names the level.
     """
     level = (
         F.when(F.grouping_id() == 0, F.lit("detail"))
@@ -170,13 +170,14 @@ def domain_health_rollup(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     return (
         _matched_runs(runs, jobs, "domain", "criticality")
-        .rollup("domain", "criticality")
+        .groupBy("domain", "criticality")
         .agg(
-            level.alias("level"),
             F.count(F.lit(1)).alias("total_runs"),
             count_where(_failed()).alias("failed_runs"),
             count_where(F.col("sla_breached")).alias("sla_breaches"),
         )
+        .rollup("domain", "criticality")
+        .agg(level.alias("level"), *[F.sum(c).alias(c) for c in ("total_runs", "failed_runs", "sla_breaches")])
         .select("level", "domain", "criticality", "total_runs", "failed_runs", "sla_breaches")
     )
 
@@ -250,9 +251,9 @@ def mean_time_between_failures(runs: DataFrame) -> DataFrame:
 
 
 def job_sla_compliance_trend(runs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per catalogued job and ISO week of business date: runs, share within SLA, change from the job's previous week.
+    """Per catalogued job and ISO week of business date: runs, share within SLA, change from the week before.
 
-    The week-over-week change is a window over each job's weekly rows (one
+    The change is null when the job had no runs in the week before.  It is a window over each job's weekly rows (one
     row per week), never over its runs.
     """
     weekly = (
@@ -264,5 +265,7 @@ def job_sla_compliance_trend(runs: DataFrame, jobs: DataFrame) -> DataFrame:
         )
         .withColumn("compliance_pct", ratio_half_up(F.col("within_sla") * 100, F.col("runs")))
     )
-    previous = F.lag("compliance_pct").over(Window.partitionBy("job_id").orderBy("week_start"))
+    weeks = Window.partitionBy("job_id").orderBy("week_start")
+    in_a_row = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
+    previous = F.when(in_a_row, F.lag("compliance_pct").over(weeks))
     return weekly.withColumn("change_pct", F.round(F.col("compliance_pct") - previous, 2))

@@ -116,40 +116,27 @@ def windowed_incident_patterns(
     min_occurrences: int = 2,
     default: str = DEFAULT_RECOMMENDATION,
 ) -> DataFrame:
-    """Patterns recurring within a sliding window of business dates ending on each failure date.
+    """Patterns recurring within a sliding window of business dates.
 
-    Coded failures are first reduced to (code, date, job) counts; each count is
-    then copied to the ``window_days`` dates whose window contains it (a
-    constant fan-out), and one aggregation per (date, code) gives occurrences
-    and distinct jobs.  Only dates on which the code itself failed are kept.
+    A window ends on every date on which any coded failure occurred, and counts
+    each code's failures within it.  Coded failures are first reduced to (code,
+    date, job) counts; each count is then copied to the ``window_days`` dates whose
+    window contains it (a constant fan-out), and one aggregation per (date, code)
+    gives occurrences and distinct jobs.
     """
     daily = (
         coded_failures(runs)
         .groupBy("error_code", "business_date", "job_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spread = daily.select(
-        "error_code",
-        "job_id",
-        "n",
-        F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("offset"),
-        "business_date",
-    ).select(
-        "error_code",
-        "job_id",
-        "n",
-        F.date_add("business_date", F.col("offset")).alias("window_end"),
-        (F.col("offset") == 0).alias("on_day"),
-    )
+    offset = F.explode(F.sequence(F.lit(0), F.lit(window_days - 1)))
+    spread = daily.select("error_code", "job_id", "n", "business_date", offset.alias("offset"))
+    spread = spread.withColumn("business_date", F.date_add("business_date", F.col("offset")))
     windows = (
-        spread.groupBy("window_end", "error_code")
-        .agg(
-            F.sum("n").cast("long").alias("occurrences"),
-            F.count_distinct("job_id").alias("affected_jobs"),
-            F.bool_or("on_day").alias("has_failure_on_day"),
-        )
-        .where(F.col("has_failure_on_day") & (F.col("occurrences") >= min_occurrences))
-        .withColumnRenamed("window_end", "business_date")
+        spread.join(daily.select("business_date").distinct(), "business_date", "left_semi")
+        .groupBy("business_date", "error_code")
+        .agg(F.sum("n").cast("long").alias("occurrences"), F.count_distinct("job_id").alias("affected_jobs"))
+        .where(F.col("occurrences") >= min_occurrences)
     )
     return attach_advice(windows, playbook, default).select(
         "business_date", "error_code", "occurrences", "affected_jobs", "recommendation"

@@ -25,19 +25,17 @@ from runwatch.operators.sequence import with_positions
 
 
 def message_signature(message: Column | str) -> Column:
-    """A message's recurring template: first line, lower case, variable parts masked.
+    """A message's recurring template: the whole text in lower case, variable parts masked.
 
     Masks, in order: quoted text, hex and UUID-like ids, numbers (with their
     unit or id suffix), then collapses white space.
     """
     c = F.col(message) if isinstance(message, str) else message
-    first_line = F.trim(F.split(c, "\n").getItem(0))
-    s = F.lower(first_line)
+    s = F.lower(c)
     s = F.regexp_replace(s, r"'[^']*'|\"[^\"]*\"", "<str>")
     s = F.regexp_replace(s, r"\b[0-9a-f]{8,}(-[0-9a-f]{4,})*\b", "<id>")
     s = F.regexp_replace(s, r"\d+(\.\d+)?", "<n>")
-    s = F.regexp_replace(s, r"\s+", " ")
-    return s
+    return F.trim(F.regexp_replace(s, r"\s+", " "))
 
 
 def error_message_clusters(runs: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def _message_pipeline(num_features: int) -> Pipeline:
     text = SQLTransformer(
         statement="SELECT *, regexp_replace(lower(error_message), '[0-9]+', ' <n> ') AS _text FROM __THIS__"
     )
-    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^a-z<>_]+", minTokenLength=2)
+    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}<>_]+", minTokenLength=2)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     both = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _tokens FROM __THIS__")
     tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=num_features)
@@ -131,11 +129,11 @@ def error_code_classifier(
     counts = failed.where(F.col("error_code").isNotNull()).groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
     label_codes = counts.where(F.col("n") >= min_label_runs).select("error_code")
     labelled = failed.join(label_codes, "error_code", "left_semi")
-    positioned = with_positions(labelled, ["run_id"], {"_pos": F.lit(True)})
-    total = positioned.count()
-    cutoff = int(train_fraction * total)
-    train = positioned.where(F.col("_pos") < cutoff)
-    holdout = positioned.where(F.col("_pos") >= cutoff)
+    positioned = with_positions(labelled.select("run_id"), ["run_id"], {"_pos": F.lit(True)})
+    cutoff = int(train_fraction * positioned.count())
+    first_held_out = positioned.where(F.col("_pos") == cutoff).first()
+    in_training = F.lit(True) if first_held_out is None else F.col("run_id") < first_held_out.run_id
+    train, holdout = labelled.where(in_training), labelled.where(~in_training)
     model = _message_pipeline(num_features).fit(train)
     labels = list(model.stages[5].labels)
     decode = F.array(*[F.lit(x) for x in labels])

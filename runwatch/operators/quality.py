@@ -185,8 +185,8 @@ def run_measurements(
     """Every non-failed run measured on each rule's check: ``run_id, check_name, failed_records``.
 
     A run with no booking rows measures 0; booking rows of unknown runs are
-    ignored.  Carries the run's ``completed_at`` for the ledger.  Rules naming
-    a check this library does not measure produce no rows.
+    ignored.  Carries the run's ``completed_at`` for the ledger.  A rule
+    naming a check that this library does not measure fails the job.
     """
     measured = runs.where(F.coalesce(F.col("status") != RUN_FAILED, F.lit(True))).select(
         "run_id", "completed_at"
@@ -195,7 +195,9 @@ def run_measurements(
     zero = F.lit(0).cast("long")
     wide = wide.select("run_id", "completed_at", *[F.coalesce(F.col(c), zero).alias(c) for c in CHECK_NAMES])
     long = wide.unpivot(["run_id", "completed_at"], list(CHECK_NAMES), "check_name", "failed_records")
-    return long.join(rules.select("check_name").distinct(), "check_name").select(
+    unknown = F.raise_error(F.concat(F.lit("no such load check: "), F.col("check_name"))).cast("string")
+    known = F.when(F.col("check_name").isin(*CHECK_NAMES), F.col("check_name")).otherwise(unknown)
+    return long.join(rules.select(known.alias("check_name")).distinct(), "check_name").select(
         "run_id", "check_name", "failed_records", "completed_at"
     )
 
@@ -339,7 +341,7 @@ def check_rule_drift(checks: DataFrame, runs: DataFrame, trailing_days: int = 28
     Per check and business date: checks, failures, the day's failure rate, and
     the failure rate over the previous ``trailing_days`` days (by calendar
     range, not row count).  ``drifting`` is true when the day's rate exceeds
-    ``factor`` times the trailing rate and at least two checks failed that day.
+    ``factor`` times the trailing rate, and false when there is no trailing rate.
     The trailing sums are windows over each check's daily rows.
     """
     daily = (
@@ -363,5 +365,5 @@ def check_rule_drift(checks: DataFrame, runs: DataFrame, trailing_days: int = 28
         "failed",
         rate.alias("fail_rate"),
         trailing_rate.alias("trailing_fail_rate"),
-        ((rate > trailing_rate * factor) & (F.col("failed") >= 2)).alias("drifting"),
+        F.coalesce(rate > trailing_rate * factor, F.lit(False)).alias("drifting"),
     )

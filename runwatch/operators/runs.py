@@ -68,7 +68,7 @@ def rejection_reason() -> F.Column:
     return F.when(F.col("status") == RUN_RUNNING, F.lit("unfinished")).when(missing, F.lit("missing_value"))
 
 
-def latest_raw_reports(keyed: DataFrame, with_messages: bool = True) -> DataFrame:
+def latest_raw_reports(keyed: DataFrame, with_messages: bool = True, prefer: tuple[str, ...] = ()) -> DataFrame:
     """Each keyed run's latest report as logged (greatest ``logged_at``, then ``started_at``).
 
     ``keyed`` holds reports with their run key (see :func:`keyed_reports`), or
@@ -77,15 +77,16 @@ def latest_raw_reports(keyed: DataFrame, with_messages: bool = True) -> DataFram
     latest reports with new ones gives the same result as one pass over all
     reports.  Partial aggregation collapses a run's reports before the
     shuffle, so a heavily reported key cannot overload one task.  Remaining
-    ties are broken by the other columns, which makes reruns reproducible.
+    ties are broken by the greatest value of the columns ``prefer``, then by the
+    other columns, which makes reruns reproducible.
 
     ``error_message`` is the last field of the ordering, so leaving it out
     (``with_messages=False``) selects a report that agrees on every other
     field, while the shuffle no longer carries multi-kilobyte traces.
     """
     fields = _REPORT_FIELDS if with_messages else _REPORT_FIELDS[:-1]
-    latest = F.max(F.struct("logged_at", "started_at", *fields)).alias("r")
-    return keyed.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "r.*")
+    latest = F.max(F.struct("logged_at", "started_at", *prefer, *fields)).alias("r")
+    return keyed.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "r.*").drop(*prefer)
 
 
 def publishable(latest_raw: DataFrame) -> DataFrame:
@@ -151,25 +152,13 @@ def late_run_reports(run_log: DataFrame, late_after_hours: int = 24) -> DataFram
 
     A report is final unless its status is exactly ``RUNNING``.  Its lag runs
     from the run's end (reported, else start plus duration) to ``logged_at``.
-    Exact repeated rows count once: rows are deduplicated on the columns the
-    figures use plus a 96-bit fingerprint (two independent hashes) of all
-    columns, so the shuffle does not carry the long message texts.
+    Exact repeated rows count once.
     """
     end = F.coalesce(F.col("completed_at"), timestamp_plus_seconds("started_at", "duration_seconds"))
-    everything = [F.col(c) for c in run_log.columns]
-    fingerprinted = run_log.select(
-        "business_date",
-        "status",
-        "logged_at",
-        (F.unix_micros("logged_at") - F.unix_micros(end)).alias("lag_micros"),
-        F.xxhash64(*everything).alias("_h1"),
-        F.hash(*everything).alias("_h2"),
-    )
-    finals = (
-        fingerprinted.distinct()
-        .where(F.coalesce(F.col("status") != RUN_RUNNING, F.lit(True)))
-        .where(F.col("lag_micros").isNotNull())
+    reports = run_log.distinct().select(
+        "business_date", "status", (F.unix_micros("logged_at") - F.unix_micros(end)).alias("lag_micros")
     )
+    finals = reports.where(F.coalesce(F.col("status") != RUN_RUNNING, F.lit(True))).where("lag_micros IS NOT NULL")
     hour = 3_600_000_000
     return finals.groupBy("business_date").agg(
         F.count(F.lit(1)).alias("final_reports"),

@@ -135,16 +135,15 @@ def job_runtime_regression(
     recent_days: int = 7,
     baseline_days: int = 28,
     factor: float = 1.5,
-    min_runs: int = 5,
 ) -> DataFrame:
     """Jobs whose recent median duration grew well past their baseline median, before SLAs start breaking.
 
     Periods are counted back from the latest business date in the data: the
     last ``recent_days`` dates, and the ``baseline_days`` dates before them.
     Medians are exact lower medians of successful runs, read from per-job,
-    per-period duration histograms.  A job is listed when both periods hold
-    at least ``min_runs`` successful runs; ``regressed`` is true when the
-    recent median exceeds ``factor`` times the baseline median.
+    per-period duration histograms.  Every job with successful runs in both
+    periods is listed, with their numbers; ``regressed`` is true when the recent
+    median exceeds ``factor`` times the baseline median.
     """
     successful = runs.where(F.col("status") == RUN_SUCCESS).select("job_id", "business_date", "duration_seconds")
     latest = successful.agg(F.max("business_date")).first()[0]
@@ -162,7 +161,7 @@ def job_runtime_regression(
     wide = medians.groupBy("job_id").pivot("period", ["recent", "baseline"]).agg(
         F.first("median").alias("median"), F.first("n").alias("runs")
     )
-    return wide.where((F.col("recent_runs") >= min_runs) & (F.col("baseline_runs") >= min_runs)).select(
+    return wide.where("recent_runs > 0 AND baseline_runs > 0").select(
         "job_id",
         F.col("baseline_runs").cast("long"),
         F.col("baseline_median").cast("long").alias("baseline_median_seconds"),

@@ -6,23 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.operators import audit, catalog, health, incidents, quality, reports, runs, statistics, timeline
 from runwatch.plans.inputs import Inputs
+from runwatch.sources import overwrite_table, work_folder
+
+
+def _write(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, *partition_by: str) -> DataFrame:
+    """Replace the table ``name`` in ``out_dir`` (by default a new work folder) with ``df``; returns the stored rows."""
+    path = f"{(out_dir or work_folder(spark, name)).rstrip('/')}/{name}"
+    overwrite_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
 
 # ---- conformed tables ---------------------------------------------------------
 
 
-def run_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """``batch_runs``: one conformed row per finished, complete run."""
-    return Inputs(spark, folder).runs
+def run_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``batch_runs``, one conformed row per finished, complete run, and the quarantine; returns the stored runs."""
+    i = Inputs(spark, folder)
+    _write(spark, runs.run_log_quarantine(i.run_log), "rejected_run_reports", out_dir)
+    return _write(spark, i.runs, "batch_runs", out_dir, "business_date")
 
 
-def run_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Run reports that cannot become runs, with the reason."""
-    return runs.run_log_quarantine(Inputs(spark, folder).run_log)
+def run_log_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the run reports that cannot become runs, with the reason; returns the stored rows."""
+    return _write(spark, runs.run_log_quarantine(Inputs(spark, folder).run_log), "rejected_run_reports", out_dir)
 
 
-def job_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
-    """``batch_jobs``: the complete current definition of every job."""
-    return Inputs(spark, folder).jobs
+def job_catalog_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``batch_jobs``, the complete current definition of every job, and the rejected jobs; returns the stored jobs."""
+    i = Inputs(spark, folder)
+    _write(spark, catalog.job_catalog_rejects(i.job_catalog), "rejected_jobs", out_dir)
+    return _write(spark, i.jobs, "batch_jobs", out_dir)
 
 
 def job_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,25 +46,24 @@ def job_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def job_catalog_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
     """Every version of every job definition with its validity period, merged into a stored history."""
     from runwatch.plans.incremental import refresh_catalog_history
-    from runwatch.sources import work_folder
 
     path = history_path or work_folder(spark, "job_catalog_history")
     return refresh_catalog_history(spark, path, Inputs(spark, folder).job_catalog)
 
 
-def daily_health_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """``mart_daily_job_health``: per business date, runs, outcomes, breaches, rate, mean duration, rows."""
-    return Inputs(spark, folder).mart
+def daily_health_mart_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``mart_daily_job_health``: per business date, runs, outcomes, breaches, rate, mean duration, rows."""
+    return _write(spark, Inputs(spark, folder).mart, "mart_daily_job_health", out_dir)
 
 
-def incident_pattern_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """``incident_patterns``: error codes recurring across failed runs, with reach and advice."""
-    return Inputs(spark, folder).patterns
+def incident_pattern_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``incident_patterns``: error codes recurring across failed runs, with reach and advice."""
+    return _write(spark, Inputs(spark, folder).patterns, "incident_patterns", out_dir)
 
 
-def quality_ledger_build(spark: SparkSession, folder: str) -> DataFrame:
-    """``data_quality_checks``: load verdicts of every run plus completion-gate rows of failed runs."""
-    return Inputs(spark, folder).checks
+def quality_ledger_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``data_quality_checks``: load verdicts of every run plus completion-gate rows of failed runs."""
+    return _write(spark, Inputs(spark, folder).checks, "data_quality_checks", out_dir)
 
 
 # ---- run and SLA figures --------------------------------------------------------
@@ -247,10 +259,10 @@ def reported_vs_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reported_vs_loaded_rows(i.lean_runs, i.booking_extract, i.booking_loads)
 
 
-def load_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded booking rows behind failed load checks, one row per row and reason."""
+def load_violation_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the loaded booking rows behind failed load checks, one row per row and reason; returns the stored rows."""
     i = Inputs(spark, folder)
-    return quality.load_violation_rows(i.booking_loads, i.provider_registry)
+    return _write(spark, quality.load_violation_rows(i.booking_loads, i.provider_registry), "load_violations", out_dir)
 
 
 def provider_load_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,16 +272,20 @@ def provider_load_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of every declared NOT NULL, primary key and foreign key of the five tables."""
+    """Violations of every declared NOT NULL, primary key and foreign key of the five tables, built and stored first."""
     i = Inputs(spark, folder)
-    tables = {
-        "batch_jobs": i.jobs,
-        "batch_runs": i.lean_runs,
-        "data_quality_checks": i.checks,
-        "incident_patterns": i.patterns,
-        "mart_daily_job_health": i.mart,
-    }
-    return audit.contract_violations(tables)
+    base = work_folder(spark, "contract_violations")
+    jobs = i.jobs = _write(spark, i.jobs, "batch_jobs", base)
+    batch_runs = i.lean_runs = _write(spark, i.lean_runs, "batch_runs", base)
+    return audit.contract_violations(
+        {
+            "batch_jobs": jobs,
+            "batch_runs": batch_runs,
+            "data_quality_checks": _write(spark, i.checks, "data_quality_checks", base),
+            "incident_patterns": _write(spark, i.patterns, "incident_patterns", base),
+            "mart_daily_job_health": _write(spark, i.mart, "mart_daily_job_health", base),
+        }
+    )
 
 
 # ---- reports -----------------------------------------------------------------------------

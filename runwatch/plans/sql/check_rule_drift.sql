@@ -16,4 +16,4 @@ rated AS (
                ((20000 * trailing_failed + trailing_checks) // (2 * trailing_checks))::DOUBLE / 100 END AS trailing_fail_rate
     FROM with_trailing
 )
-SELECT *, fail_rate > trailing_fail_rate * 2.0 AND failed >= 2 AS drifting FROM rated
+SELECT *, coalesce(fail_rate > trailing_fail_rate * 2.0, false) AS drifting FROM rated

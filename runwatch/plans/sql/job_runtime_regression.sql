@@ -17,4 +17,4 @@ stats AS (
 )
 SELECT job_id, baseline_runs, baseline_median_seconds, recent_runs, recent_median_seconds,
        recent_median_seconds > baseline_median_seconds * 1.5 AS regressed
-FROM stats WHERE recent_runs >= 5 AND baseline_runs >= 5
+FROM stats WHERE recent_runs > 0 AND baseline_runs > 0

@@ -6,5 +6,5 @@ WITH weekly AS (
 rated AS (
     SELECT *, ((20000 * within_sla + runs) // (2 * runs))::DOUBLE / 100 AS compliance_pct FROM weekly
 )
-SELECT *, round(compliance_pct - lag(compliance_pct) OVER (PARTITION BY job_id ORDER BY week_start), 2) AS change_pct
-FROM rated
+SELECT r.*, round(r.compliance_pct - p.compliance_pct, 2) AS change_pct
+FROM rated r LEFT JOIN rated p ON p.job_id = r.job_id AND p.week_start = r.week_start - 7

@@ -37,14 +37,33 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     The write forces static partition overwrite for this write only, so
     partitions absent from ``df`` disappear (dynamic overwrite would keep
-    them).  Rewriting the same data twice leaves the same table.
+    them).  Rewriting the same data twice leaves the same table.  Rows are first
+    gathered by partition, so the number of files follows the amount of data.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def complete_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> list[str]:
+    """The sub-folders of ``parent`` that hold ``marker``, by name; a write that was interrupted left none."""
+    if not path_exists(spark, parent):
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+    found = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jvm_path)
+    names = sorted(status.getPath().getName() for status in found)
+    return [f"{parent}/{name}" for name in names if path_exists(spark, f"{parent}/{name}/{marker}")]
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for intermediate or published tables of one run.
 

@@ -12,14 +12,16 @@ dates the micro-batch touched:
 * incident patterns and hourly failure rates keep per-date partial aggregates,
   replaced the same way, and are summed on read.
 
+The dates that a micro-batch touches are saved before it is merged, so a replay
+after a crash still renews the date that a run has moved away from.
+
 Alerts (SLA breaches, critical failures) are appended at most once per run:
 each micro-batch keeps its earliest qualifying report per run and drops runs
-already present in the alert table for the same business dates.
+already present in the alert table, whatever their business date.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from runwatch import schemas
 from runwatch.functions import RUN_FAILED, count_where, ratio_half_up, sla_breached
 from runwatch.operators import health, incidents, runs
 from runwatch.plans import incremental
+from runwatch.sources.tables import path_exists
 from runwatch.sources.upsert import LatestRowStore
 
 CRITICAL_LEVELS = ("high", "critical")
@@ -43,7 +46,8 @@ def read_run_report_stream(spark: SparkSession, source: str, max_files_per_trigg
 
 def _overwrite_dates(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "business_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("business_date")
         .parquet(path)
@@ -51,10 +55,7 @@ def _overwrite_dates(df: DataFrame, path: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _touched_runs(store: LatestRowStore, dates: DataFrame) -> DataFrame:
@@ -62,17 +63,18 @@ def _touched_runs(store: LatestRowStore, dates: DataFrame) -> DataFrame:
     return incremental.published_runs_of(store, dates)
 
 
-def _touched_dates(spark: SparkSession, store: LatestRowStore, batch: DataFrame) -> DataFrame:
+def _touched_dates(spark: SparkSession, store: LatestRowStore, batch: DataFrame, path: str) -> DataFrame:
     """Business dates a micro-batch changes: its own, plus the stored dates of runs it moves elsewhere.
 
-    Read before the merge, while the store still holds the old dates.  The
-    result is one row per calendar day, so it is collected and rebuilt as a
-    small DataFrame that no longer depends on the store.
+    They are saved at ``path`` while the store still holds the old dates.  A
+    micro-batch that is replayed after its merge finds them there.
     """
-    keys = runs.keyed_reports(batch).where(F.col("run_id").isNotNull()).select("run_id").distinct()
-    previous = store.read().select("run_id", "business_date").join(keys, "run_id", "left_semi")
-    days = batch.select("business_date").union(previous.select("business_date")).distinct().collect()
-    return spark.createDataFrame([(r[0],) for r in days], "business_date DATE")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        keys = runs.keyed_reports(batch).where(F.col("run_id").isNotNull()).select("run_id").distinct()
+        previous = store.read().select("run_id", "business_date").join(keys, "run_id", "left_semi")
+        days = batch.select("business_date").union(previous.select("business_date")).distinct()
+        days.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema("business_date DATE").parquet(path)
 
 
 class RunStreamTables:
@@ -81,6 +83,7 @@ class RunStreamTables:
     def __init__(self, base: str):
         self.base = base.rstrip("/")
         self.store = f"{self.base}/run_store"
+        self.touched_dates = f"{self.base}/touched_dates"
         self.quarantine = f"{self.base}/quarantine"
         self.mart = f"{self.base}/mart_daily_job_health"
         self.pattern_parts = f"{self.base}/incident_pattern_parts"
@@ -135,7 +138,7 @@ def start_run_log_stream(
             _append_alerts(spark, _critical_candidates(batch, jobs), tables.critical_alerts, CRITICAL_SCHEMA)
         derived = {"mart", "incident_patterns", "hourly"} & set(maintain)
         if derived:
-            dates = _touched_dates(spark, store, batch)
+            dates = _touched_dates(spark, store, batch, f"{tables.touched_dates}/{batch_id}")
         incremental.merge_run_reports(store, batch, batch_id)
         if "quarantine" in maintain:
             _quarantine_batch(batch, store, epoch_id, tables.quarantine)
@@ -266,8 +269,8 @@ CRITICAL_SCHEMA = (
 
 
 def _earliest_per_run(df: DataFrame, fields: list[str]) -> DataFrame:
-    first = F.min(F.struct("logged_at", *fields)).alias("f")
-    return df.groupBy("run_id", "business_date").agg(first).select("run_id", "business_date", "f.*")
+    first = F.min(F.struct("logged_at", "business_date", *fields)).alias("f")
+    return df.groupBy("run_id").agg(first).select("run_id", "f.*")
 
 
 def _sla_alert_candidates(batch: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -305,11 +308,9 @@ def _critical_candidates(batch: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def _append_alerts(spark: SparkSession, candidates: DataFrame, path: str, schema: str) -> None:
-    """Append candidates whose run has no alert yet; only the candidates' dates of the table are read."""
-    existing = _read_or_empty(spark, path, schema)
-    dates = candidates.select("business_date").distinct()
-    seen = existing.join(dates, "business_date", "left_semi").select("run_id")
-    fresh = candidates.join(seen, "run_id", "left_anti")
+    """Append candidates whose run has no alert yet."""
+    seen = _read_or_empty(spark, path, schema).select("run_id")
+    fresh = candidates.join(seen, "run_id", "left_anti").hint("rebalance", "business_date")
     fresh.write.mode("append").partitionBy("business_date").parquet(path)
 
 

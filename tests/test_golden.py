@@ -67,7 +67,7 @@ def test_gate_and_ledger(spark):
 
 def test_failed_critical_jobs_order(spark):
     got = [(r.business_date.day, r.job_name) for r in reports.failed_critical_jobs(_runs(spark), _jobs(spark)).collect()]
-    assert got == [(5, "Extract A"), (4, "Extract A"), (2, "Alert C"), (2, "Extract A"), (1, "Alert C")]
+    assert got == [(5, "Job A"), (4, "Job A"), (2, "Job C"), (2, "Job A"), (1, "Job C")]
 
 
 def test_top_incidents_ties_break_by_code(spark):

@@ -30,14 +30,14 @@ def test_csv_round_trip_and_dialect(spark, scratch):
     write_csv(df, f"{scratch}/runs")
     back = read_csv_table(spark, f"{scratch}/runs", "batch_runs")
     assert sorted(back.collect()) == sorted(df.collect())
-    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/runs/*.csv")))
+    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/runs/part-*")))
     assert text.startswith(b"run_id,job_id,business_date,started_at")
     assert b"\r\n" in text and b'"a, ""b""' in text and b"2026-01-01T01:00:00+00:00" in text
 
 
 def test_csv_empty_table_has_header(spark, scratch):
     write_csv(_runs(spark).limit(0), f"{scratch}/empty")
-    files = glob.glob(f"{scratch}/empty/*.csv")
+    files = glob.glob(f"{scratch}/empty/part-*")
     assert [open(p, "rb").read() for p in files] == [b",".join(f.encode() for f in schemas.BATCH_RUNS.fieldNames()) + b"\r\n"]
 
 

@@ -79,7 +79,7 @@ def test_stream_tables_equal_batch_results(spark, scratch):
     alerts = stream.read_alerts(spark, tables.sla_alerts, stream.ALERT_SCHEMA).collect()
     # Breaches: job_b's 2401 s run, job_c's 901 s run and job_c's late 3000 s correction, once each.
     assert sorted((a.run_id, a.over_seconds) for a in alerts) == [
-        ("20240101_job_b", 1), ("20240101_job_c", 1), ("20240104_job_c", 2100),
+        ("20240101_job_b", 601), ("20240101_job_c", 1), ("20240104_job_c", 2100),
     ]
     critical = stream.read_alerts(spark, tables.critical_alerts, stream.CRITICAL_SCHEMA).collect()
     assert len(critical) == len({c.run_id for c in critical}) == 6

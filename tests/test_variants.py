@@ -117,4 +117,4 @@ def test_refresh_refuses_to_publish_violations(spark, scratch, data_root, monkey
     monkeypatch.setattr(storage, "_derived", lambda i, j, r: {n: _tables(spark, r, j)[n] for n in derived})
     with pytest.raises(storage.ConstraintViolation):
         storage.refresh_monitoring(spark, Inputs(spark, f"{data_root}/sf0.001"), f"{scratch}/m")
-    assert not os.path.exists(f"{scratch}/m/_current")
+    assert not os.path.exists(f"{scratch}/m")
