@@ -359,7 +359,7 @@ def duration_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_runtime_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs whose median duration over the last 7 business dates exceeds 1.5 times the 28 dates before."""
-    return statistics.job_runtime_regression(Inputs(spark, folder).lean_runs, 7, 28, 1.5, 5)
+    return statistics.job_runtime_regression(Inputs(spark, folder).lean_runs, 7, 28, 1.5)
 
 
 def approx_daily_active_jobs(spark: SparkSession, folder: str) -> DataFrame:
