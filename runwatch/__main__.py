@@ -13,12 +13,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from runwatch.plans import learning, monitoring, storage
+from runwatch.plans import bookings, learning, monitoring, storage
 from runwatch.plans.inputs import Inputs
 
 
 def _job(name: str):
-    for module in (monitoring, storage, learning):
+    for module in (monitoring, storage, learning, bookings):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn

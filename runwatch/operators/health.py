@@ -269,3 +269,29 @@ def job_sla_compliance_trend(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     in_a_row = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
     previous = F.when(in_a_row, F.lag("compliance_pct").over(weeks))
     return weekly.withColumn("change_pct", F.round(F.col("compliance_pct") - previous, 2))
+
+
+def error_budget_burn(runs: DataFrame, jobs: DataFrame, window_days: int = 30, budget: float = 0.1) -> DataFrame:
+    """Per job and window of ``window_days`` business dates: failed or breaching runs against the error budget.
+
+    Windows end on every date from the first to the last business date of the
+    matched runs.  ``burn_rate`` is 1 when ``spent_runs`` uses up the budget, the
+    share ``budget`` of the window's runs.  Runs are first counted per job and date;
+    only these counts are copied to the windows that hold them.
+    """
+    daily = _matched_runs(runs, jobs).groupBy("job_id", "business_date").agg(
+        F.count(F.lit(1)).alias("runs"),
+        count_where(_failed()).alias("failed_runs"),
+        count_where(F.col("sla_breached")).alias("sla_breaches"),
+        count_where(_failed() | F.col("sla_breached")).alias("spent_runs"),
+    )
+    last = daily.agg(F.max("business_date").alias("last"))
+    ends = F.sequence("business_date", F.least(F.date_add("business_date", window_days - 1), "last"))
+    counts = ("runs", "failed_runs", "sla_breaches", "spent_runs")
+    return (
+        daily.join(F.broadcast(last), F.col("business_date") <= F.col("last"))  # one row
+        .select("job_id", F.explode(ends).alias("window_end"), *counts)
+        .groupBy("job_id", "window_end")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+        .withColumn("burn_rate", F.col("spent_runs") / (F.lit(budget) * F.col("runs")))
+    )

@@ -156,3 +156,51 @@ def error_code_daily_trend(runs: DataFrame) -> DataFrame:
     )
     day_total = F.sum("failed_runs").over(Window.partitionBy("business_date"))
     return per_code.withColumn("share", ratio_half_up(F.col("failed_runs"), day_total, 4))
+
+
+def incident_episodes(
+    runs: DataFrame,
+    playbook: DataFrame,
+    gap_minutes: int = 30,
+    default: str = DEFAULT_RECOMMENDATION,
+) -> DataFrame:
+    """Failures of one error code that follow each other within ``gap_minutes``, as one incident.
+
+    Failures that start in the same slot of ``gap_minutes`` always belong
+    together.  So the window that looks for gaps only orders a code's slots, whose
+    number depends on the time covered and not on the number of failures.
+    """
+    gap = gap_minutes * 60_000_000
+    slot = F.floor(F.unix_micros("started_at") / F.lit(gap)).alias("slot")
+    per_job = coded_failures(runs).groupBy("error_code", slot, "job_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("started_at", "run_id")).alias("first"),
+        F.max("started_at").alias("last"),
+    )
+    slots = per_job.groupBy("error_code", "slot").agg(
+        F.min("first.started_at").alias("slot_start"), F.max("last").alias("slot_end")
+    )
+    in_order = Window.partitionBy("error_code").orderBy("slot")
+    quiet = F.unix_micros("slot_start") - F.unix_micros(F.lag("slot_end").over(in_order))
+    numbered = slots.withColumn("opens", F.when(quiet <= gap, 0).otherwise(1)).select(
+        "error_code", "slot", F.sum("opens").over(in_order).alias("episode")
+    )
+    episodes = (
+        per_job.join(numbered, ["error_code", "slot"])
+        .groupBy("error_code", "episode")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last_failure_at"),
+            F.sum("n").cast("long").alias("failed_runs"),
+            F.count_distinct("job_id").alias("affected_jobs"),
+        )
+    )
+    return attach_advice(episodes, playbook, default).select(
+        "error_code",
+        F.col("first.started_at").alias("opened_at"),
+        "last_failure_at",
+        F.col("first.run_id").alias("first_run_id"),
+        "failed_runs",
+        "affected_jobs",
+        "recommendation",
+    )

@@ -110,6 +110,18 @@ def unknown_keys(child: DataFrame, parent: DataFrame, on: str, parent_on: str |
     return child_keys.join(parent_keys, on, "left_anti")
 
 
+def flag_unknown_keys(child: DataFrame, parent: DataFrame, on: str, tasks_per_key: int = 16) -> DataFrame:
+    """Add ``_unknown``: true for rows whose key has no parent row, else NULL.
+
+    The rows of one key, and those without a key, are spread over ``tasks_per_key`` tasks.
+    """
+    share = F.pmod(F.xxhash64(*child.columns), F.lit(tasks_per_key)).cast("int")
+    missing = unknown_keys(child, parent, on).select(
+        on, F.explode(F.sequence(F.lit(0), F.lit(tasks_per_key - 1))).alias("_share"), F.lit(True).alias("_unknown")
+    )
+    return child.withColumn("_share", share).join(missing, [on, "_share"], "left").drop("_share")
+
+
 def check_foreign_key(
     child: DataFrame,
     parent: DataFrame,
@@ -288,7 +300,7 @@ def load_violation_rows(
     Reasons: ``null_key``, ``duplicate_key`` (every occurrence of a key seen
     more than once in its run), ``status_not_accepted``, ``unknown_provider``.
     The repeated keys and the unknown providers are first reduced to small
-    distinct sets and joined back, so no hot key meets a shuffle join.
+    distinct sets and joined back; a busy provider's rows are spread over several tasks.
     """
     repeated = (
         loads.where(F.col("booking_id").isNotNull())
@@ -297,8 +309,7 @@ def load_violation_rows(
         .where(F.col("n") > 1)
         .select("run_id", "booking_id", F.lit(True).alias("_repeated"))
     )
-    missing = unknown_keys(loads, registry, "provider_id").withColumn("_unknown", F.lit(True))
-    flagged = loads.join(repeated, ["run_id", "booking_id"], "left").join(missing, "provider_id", "left")
+    flagged = flag_unknown_keys(loads, registry, "provider_id").join(repeated, ["run_id", "booking_id"], "left")
     reasons = F.array_compact(
         F.array(
             F.when(F.col("booking_id").isNull(), F.lit("null_key")),
@@ -320,11 +331,10 @@ def provider_load_quality(
     """Per provider and load date: loaded rows and rows breaking each row-level load rule.
 
     Shows a bad upstream provider even when its rows are spread thinly over
-    many runs.  A busy provider is reduced map-side by the grouping; the
-    registry lookup joins the small set of distinct unknown providers.
+    many runs.  A busy provider is reduced map-side by the grouping; its rows
+    are spread over several tasks where they meet the unknown providers.
     """
-    missing = unknown_keys(loads, registry, "provider_id").withColumn("_unknown", F.lit(True))
-    flagged = loads.join(missing, "provider_id", "left")
+    flagged = flag_unknown_keys(loads, registry, "provider_id")
     return flagged.groupBy("provider_id", F.to_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("loaded_rows"),
         F.count_distinct("run_id").alias("runs"),

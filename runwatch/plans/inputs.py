@@ -38,6 +38,10 @@ class Inputs:
     def job_catalog(self) -> DataFrame:
         return self.raw("job_catalog")
 
+    @cached_property
+    def job_dependencies(self) -> DataFrame:
+        return self.raw("job_dependencies")
+
     @cached_property
     def booking_extract(self) -> DataFrame:
         return self.raw("booking_extract")

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runwatch.operators import audit, catalog, health, incidents, quality, reports, runs, statistics, timeline
+from runwatch.operators import (
+    audit,
+    catalog,
+    dependencies,
+    health,
+    incidents,
+    quality,
+    reports,
+    runs,
+    schedules,
+    statistics,
+    timeline,
+)
 from runwatch.plans.inputs import Inputs
 from runwatch.sources import overwrite_table, work_folder
 
@@ -365,3 +377,31 @@ def job_runtime_regression(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_active_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Per business date: runs and estimated active and failing jobs."""
     return statistics.approx_daily_active_jobs(Inputs(spark, folder).lean_runs)
+
+
+# ---- schedules, dependencies and budgets --------------------------------------------------------
+
+
+def missed_scheduled_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Dates on which a job ran less often than its schedule demands; writes jobs with unreadable schedules."""
+    i = Inputs(spark, folder)
+    _write(spark, schedules.unreadable_schedules(i.jobs), "rejected_schedules", out_dir)
+    return schedules.missed_scheduled_runs(i.lean_runs, i.jobs, i.job_catalog)
+
+
+def downstream_delay_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job and business date: how late or failed jobs upstream delay or block it."""
+    i = Inputs(spark, folder)
+    return dependencies.downstream_delay_trace(i.lean_runs, i.jobs, i.job_dependencies)
+
+
+def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job and 30 business dates: runs that failed or breached their SLA, against a budget of 10%."""
+    i = Inputs(spark, folder)
+    return health.error_budget_burn(i.lean_runs, i.jobs, window_days=30, budget=0.1)
+
+
+def incident_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures with the same error code, grouped into incidents where at most 30 minutes lie between them."""
+    i = Inputs(spark, folder)
+    return incidents.incident_episodes(i.lean_runs, i.error_playbook, gap_minutes=30)

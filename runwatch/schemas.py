@@ -32,6 +32,8 @@ JOB_CATALOG = _struct(
     ("updated_at", _TS),
 )
 
+JOB_DEPENDENCIES = _struct(("upstream_job_id", _S), ("downstream_job_id", _S), ("expected_lag_minutes", _L))
+
 RUN_LOG = _struct(
     ("run_id", _S),
     ("job_id", _S),
@@ -82,6 +84,7 @@ ERROR_PLAYBOOK = _struct(("error_code", _S), ("recommendation", _S))
 
 RAW_INPUTS: dict[str, T.StructType] = {
     "job_catalog": JOB_CATALOG,
+    "job_dependencies": JOB_DEPENDENCIES,
     "run_log": RUN_LOG,
     "booking_extract": BOOKING_EXTRACT,
     "booking_loads": BOOKING_LOADS,

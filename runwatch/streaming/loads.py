@@ -77,8 +77,7 @@ def start_load_check_stream(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         loads = batch.where(F.col("is_load"))
-        missing = quality.unknown_keys(loads, registry, "provider_id").withColumn("_unknown", F.lit(True))
-        flagged = batch.join(missing, "provider_id", "left")
+        flagged = quality.flag_unknown_keys(batch, registry, "provider_id")
         per_run = flagged.groupBy("run_id").agg(
             count_where(F.col("is_load")).alias("loaded_rows"),
             count_where(~F.col("is_load")).alias("extract_rows"),

@@ -6,13 +6,13 @@ import math
 
 import duckdb
 
-from runwatch.plans import learning, monitoring, storage
+from runwatch.plans import bookings, learning, monitoring, storage
 from runwatch.plans.reference import reference_sql
 from runwatch.schemas import RAW_INPUTS
 
 
 def job(name: str):
-    for module in (monitoring, storage, learning):
+    for module in (monitoring, storage, learning, bookings):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

@@ -75,3 +75,18 @@ def test_one_alert_for_a_run_reported_under_two_dates(spark, scratch):
         ):
             stream._append_alerts(spark, candidates, f"{scratch}/{name}", schema)
             assert sorted(r.run_id for r in stream.read_alerts(spark, f"{scratch}/{name}", schema).collect()) == ["r1", "r2"]
+
+
+def test_incidents_end_after_more_than_the_gap(spark):
+    starts = ["00:29:59", "00:59:59", "01:29:59", "02:00:00", "02:00:00"]
+    log = b.run_log(
+        spark,
+        [
+            {"run_id": f"r{i}", "job_id": f"job_{i % 2}", "business_date": b.d("2024-01-01"),
+             "started_at": b.ts(f"2024-01-01 {start}"), "status": "FAILED", "duration_seconds": 1, "rows_read": 0,
+             "rows_written": 0, "error_code": "CODE", "logged_at": b.ts("2024-01-02 00:00:00")}
+            for i, start in enumerate(starts)
+        ],
+    )
+    found = incidents.incident_episodes(runs.run_log_ingest(log), b.playbook(spark)).collect()
+    assert sorted((r.first_run_id, r.failed_runs, r.affected_jobs) for r in found) == [("r0", 3, 2), ("r3", 2, 2)]
