@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.functions import clean_label
-from runwatch.operators.sequence import with_positions
+from runwatch.operators.sequence import with_running
 
 JOB_COLUMNS = schemas.BATCH_JOBS.fieldNames()
 _ATTRIBUTES = [c for c in JOB_COLUMNS if c != "job_id"]
@@ -98,22 +98,16 @@ def catalog_versions(job_catalog: DataFrame) -> DataFrame:
 def job_catalog_history(job_catalog: DataFrame) -> DataFrame:
     """Every version of every job with its validity period ``[valid_from, valid_to)``.
 
-    The next version of a job is found by position along the order
-    (job_id, updated_at): it is the row one position later with the same
-    job_id, an equi-join on a unique position instead of a window over the
-    job's whole history.
+    The next version is the latest one before it in falling order of ``updated_at``,
+    looked up within 30 days and then between them.
     """
-    versions = catalog_versions(job_catalog)
-    positioned = with_positions(versions, ["job_id", "updated_at"], {"pos": F.lit(True)})
-    following = positioned.select(
-        F.col("job_id").alias("next_job_id"),
-        (F.col("pos") - 1).alias("prev_pos"),
-        F.col("updated_at").alias("next_from"),
-    )
-    joined = positioned.join(
-        following,
-        (positioned["pos"] == following["prev_pos"]) & (positioned["job_id"] == following["next_job_id"]),
-        "left",
+    age = -F.coalesce(F.unix_micros("updated_at"), F.lit(0))
+    joined = with_running(
+        catalog_versions(job_catalog).withColumn("age", age),
+        ["job_id"],
+        F.floor(F.col("age") / (30 * 86_400_000_000)),
+        ["age"],
+        latest={"next_from": F.col("updated_at")},
     )
     return joined.select(
         "job_id",

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions import RUN_FAILED, count_where
-from runwatch.operators.sequence import with_positions
+from runwatch.operators.sequence import with_running
 
 # ---- message signatures -------------------------------------------------------------
 
@@ -120,8 +120,8 @@ def error_code_classifier(
     Labels are codes carried by at least ``min_label_runs`` failed runs with a
     message (compared exactly).  The model trains on the labelled runs whose
     ``run_id`` sorts in the lowest ``train_fraction``; accuracy is measured on
-    the rest.  The split uses global positions along ``run_id``, so no single
-    task sorts all runs.
+    the rest.  Runs are counted along ``run_id`` within ids that begin alike, so no
+    single task sorts all runs.
     """
     failed = runs.where((F.col("status") == RUN_FAILED) & F.col("error_message").isNotNull()).select(
         "run_id", "error_code", "error_message"
@@ -129,7 +129,9 @@ def error_code_classifier(
     counts = failed.where(F.col("error_code").isNotNull()).groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
     label_codes = counts.where(F.col("n") >= min_label_runs).select("error_code")
     labelled = failed.join(label_codes, "error_code", "left_semi")
-    positioned = with_positions(labelled.select("run_id"), ["run_id"], {"_pos": F.lit(True)})
+    positioned = with_running(
+        labelled.select("run_id"), [], F.left("run_id", F.lit(8)), ["run_id"], sums={"_pos": F.lit(True)}
+    )
     cutoff = int(train_fraction * positioned.count())
     first_held_out = positioned.where(F.col("_pos") == cutoff).first()
     in_training = F.lit(True) if first_held_out is None else F.col("run_id") < first_held_out.run_id
@@ -165,37 +167,26 @@ _CATEGORIES = ("criticality", "domain", "owner_team")
 def run_history_features(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per catalogued run: the job's history before it (runs, failures, previous outcome) and attributes.
 
-    History comes from global positions along (job, started_at, run_id): the
-    counts before a run minus the counts before the job's first run, and the
-    previous run by position -- no window over a job's whole history.
+    All three come from running totals along (started_at, run_id), kept per job and day.
     """
     failed = F.col("status") == RUN_FAILED
-    narrow = runs.select("run_id", "job_id", "started_at", "duration_seconds", failed.alias("failed"))
-    pos = with_positions(
-        narrow, ["job_id", "started_at", "run_id"], {"_pos": F.lit(True), "_fails_before": F.col("failed")}
-    )
-    starts = pos.groupBy("job_id").agg(F.min("_pos").alias("_p0"), F.min("_fails_before").alias("_f0"))
-    previous = pos.select(
-        F.col("job_id").alias("_prev_job"),
-        (F.col("_pos") + 1).alias("_next_pos"),
-        F.col("failed").cast("double").alias("prev_failed"),
+    narrow = runs.select("run_id", "job_id", "started_at", failed.cast("double").alias("label"))
+    history = with_running(
+        narrow,
+        ["job_id"],
+        F.to_date("started_at"),
+        ["started_at", "run_id"],
+        sums={"prior_runs": F.lit(True), "prior_failures": F.col("label")},
+        latest={"prev_failed": F.col("label")},
     )
-    feats = (
-        pos.join(starts, "job_id")
-        .join(
-            previous,
-            (F.col("_pos") == F.col("_next_pos")) & (F.col("job_id") == F.col("_prev_job")),
-            "left",
-        )
-        .select(
-            "run_id",
-            "job_id",
-            "started_at",
-            F.col("failed").cast("double").alias("label"),
-            (F.col("_pos") - F.col("_p0")).cast("double").alias("prior_runs"),
-            (F.col("_fails_before") - F.col("_f0")).cast("double").alias("prior_failures"),
-            F.coalesce(F.col("prev_failed"), F.lit(0.0)).alias("prev_failed"),
-        )
+    feats = history.select(
+        "run_id",
+        "job_id",
+        "started_at",
+        "label",
+        F.col("prior_runs").cast("double").alias("prior_runs"),
+        F.col("prior_failures").cast("double").alias("prior_failures"),
+        F.coalesce("prev_failed", F.lit(0.0)).alias("prev_failed"),
     )
     return _with_rates(feats).join(jobs.select("job_id", "sla_minutes", *_CATEGORIES), "job_id")
 

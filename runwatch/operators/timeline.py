@@ -1,32 +1,32 @@
 """Questions about the order of runs: streaks, retries, as-of SLAs and concurrency.
 
-All of them are answered with global positions (``runwatch.operators.sequence``)
-or with aggregation to bounded grains, never with a window over all runs of a
-job, so a job that holds a large share of the runs is still spread over many
-tasks.
+All of them are answered with running figures per job and day
+(``runwatch.operators.sequence``), never with a window over all runs of a job, so a
+job that holds a large share of the runs is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.functions import RUN_FAILED, RUN_SUCCESS, seconds_between, sla_breached
 from runwatch.operators.catalog import catalog_versions
-from runwatch.operators.sequence import with_positions
+from runwatch.operators.sequence import with_running
 
-_RUN_ORDER = ["job_id", "started_at", "run_id"]
+_RUN_ORDER = ["started_at", "run_id"]
 
 
 def _streaks(narrow: DataFrame, flag: Column, min_runs: int, with_codes: bool) -> DataFrame:
     """Maximal runs of consecutive flagged rows per job, in (started_at, run_id) order.
 
-    Rows of one streak share the number of unflagged rows before them in the
-    global (job, started_at, run_id) order, so a streak is simply a group of
-    an ordinary aggregation.
+    Rows of one streak share the number of the job's unflagged rows before them, so a
+    streak is simply a group of an ordinary aggregation.
     """
     flagged = narrow.withColumn("_flag", F.coalesce(flag, F.lit(False)))
-    positioned = with_positions(flagged, _RUN_ORDER, {"_breaks_before": ~F.col("_flag")})
+    positioned = with_running(
+        flagged, ["job_id"], F.to_date("started_at"), _RUN_ORDER, sums={"_breaks_before": ~F.col("_flag")}
+    )
     measures = [
         F.count(F.lit(1)).alias("runs"),
         F.min(F.struct("started_at", "run_id")).alias("_first"),
@@ -69,83 +69,57 @@ def sla_breach_streaks(runs: DataFrame, jobs: DataFrame, min_runs: int = 3) -> D
 def retry_recovery(runs: DataFrame) -> DataFrame:
     """For each failed run, the first later successful run of the same job and business date.
 
-    Rows are ordered by (job, date, started_at, successes first, run_id).  The
-    next success after a failed run is the success whose count of earlier
-    successes equals the failed run's count, found by an equi-join on that
-    unique position.
+    A job's runs of one date are few, so one window holds them.  It runs backwards in time, from
+    the latest start to the earliest; runs that start together do not recover each other.
     """
     is_success = F.col("status") == RUN_SUCCESS
-    narrow = runs.select(
-        "run_id",
-        "job_id",
-        "business_date",
-        "started_at",
-        "completed_at",
-        "status",
-        F.when(is_success, F.lit(0)).otherwise(F.lit(1)).alias("_after_successes"),
-    )
-    order = ["job_id", "business_date", "started_at", "_after_successes", "run_id"]
-    positioned = with_positions(narrow, order, {"_successes_before": is_success})
-    failed = positioned.where(F.col("status") == RUN_FAILED)
-    successes = positioned.where(is_success).select(
-        F.col("job_id").alias("_s_job"),
-        F.col("business_date").alias("_s_date"),
-        F.col("_successes_before").alias("_s_pos"),
-        F.col("run_id").alias("recovered_by"),
-        F.col("completed_at").alias("_s_completed"),
+    backwards = Window.partitionBy("job_id", "business_date").orderBy(
+        F.desc("started_at"), is_success.cast("int"), F.desc("run_id")
     )
-    matched = failed.join(
-        successes,
-        (failed["_successes_before"] == successes["_s_pos"])
-        & (failed["job_id"] == successes["_s_job"])
-        & (failed["business_date"] == successes["_s_date"]),
-        "left",
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    success = F.when(is_success, F.struct("run_id", "completed_at"))
+    followed = runs.select(
+        "run_id", "job_id", "business_date", "started_at", "status", F.last(success, ignorenulls=True).over(later).alias("next")
     )
-    return matched.select(
+    return followed.where(F.col("status") == RUN_FAILED).select(
         "run_id",
         "job_id",
         "business_date",
-        "recovered_by",
-        seconds_between(F.col("started_at"), F.col("_s_completed")).alias("recovery_seconds"),
+        F.col("next.run_id").alias("recovered_by"),
+        seconds_between("started_at", "next.completed_at").alias("recovery_seconds"),
     )
 
 
 def sla_breaches_as_of_run(runs: DataFrame, job_catalog: DataFrame) -> DataFrame:
     """Each run judged against the SLA of the catalog version in force when it started.
 
-    Versions and runs are merged into one order (job, time, versions first,
-    run); the version in force for a run is the version whose count of earlier
-    versions is one less than the run's -- an equi-join on a unique position,
-    i.e. an as-of join without a window over the job's runs.
+    Versions and runs are merged into one order per job (time, versions first, run);
+    the version in force for a run is the latest one before it.
     """
     versions = catalog_versions(job_catalog).select(
         "job_id",
         F.col("updated_at").alias("_t"),
-        F.lit(0).alias("_kind"),
         F.lit(None).cast("string").alias("run_id"),
-        "sla_minutes",
+        F.struct("sla_minutes").alias("_version"),
         F.lit(None).cast("long").alias("duration_seconds"),
     )
     run_rows = runs.select(
         "job_id",
         F.col("started_at").alias("_t"),
-        F.lit(1).alias("_kind"),
         "run_id",
-        F.lit(None).cast("long").alias("sla_minutes"),
+        F.lit(None).cast("struct<sla_minutes:bigint>").alias("_version"),
         "duration_seconds",
     )
-    merged = versions.unionByName(run_rows)
-    positioned = with_positions(merged, ["job_id", "_t", "_kind", "run_id"], {"_versions_before": F.col("_kind") == 0})
-    run_side = positioned.where(F.col("_kind") == 1)
-    version_side = positioned.where(F.col("_kind") == 0).select(
-        F.col("job_id").alias("_v_job"),
-        F.col("_versions_before").alias("_v_pos"),
-        F.col("sla_minutes").alias("sla_minutes_then"),
+    # A version has no run_id, and NULL comes first.
+    in_force = with_running(
+        versions.unionByName(run_rows),
+        ["job_id"],
+        F.to_date("_t"),
+        ["_t", "run_id"],
+        latest={"_in_force": F.col("_version")},
     )
-    matched = run_side.join(
-        version_side,
-        (run_side["_versions_before"] - 1 == version_side["_v_pos"]) & (run_side["job_id"] == version_side["_v_job"]),
-    ).where(F.col("sla_minutes_then").isNotNull())
+    matched = in_force.where(F.col("run_id").isNotNull()).withColumn("sla_minutes_then", F.col("_in_force.sla_minutes"))
+    matched = matched.where(F.col("sla_minutes_then").isNotNull())
     return matched.select(
         "run_id",
         "job_id",
@@ -163,9 +137,8 @@ def run_concurrency_peak(runs: DataFrame, lock_code: str = "TARGET_LOCK") -> Dat
     (-1) are summed per instant, and every calendar midnight between the first
     and last instant adds a zero change, so each day has an instant at its
     start.  The number of runs active at an instant is the running sum of the
-    changes up to and including it, computed with global positions along time
-    (no window over a day or over all history); a day's peak is then a plain
-    aggregation.
+    changes up to and including it, kept per day and then over the days; a day's
+    peak is then a plain aggregation.
     """
     spans = runs.where(F.col("completed_at") > F.col("started_at")).select("started_at", "completed_at")
     changes = spans.select(F.col("started_at").alias("t"), F.lit(1).alias("d")).unionByName(
@@ -176,7 +149,7 @@ def run_concurrency_peak(runs: DataFrame, lock_code: str = "TARGET_LOCK") -> Dat
         F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")
     ).select(F.to_timestamp("day").alias("t"), F.lit(0).alias("d"))
     per_instant = changes.unionByName(midnights).groupBy("t").agg(F.sum("d").cast("long").alias("d"))
-    positioned = with_positions(per_instant, ["t"], sums={"_before": F.col("d")})
+    positioned = with_running(per_instant, [], F.to_date("t"), ["t"], sums={"_before": F.col("d")})
     active = positioned.select(F.to_date("t").alias("day"), "t", (F.col("_before") + F.col("d")).alias("active"))
     peaks = (
         active.groupBy("day")

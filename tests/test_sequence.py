@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.operators import timeline
-from runwatch.operators.sequence import with_positions
+from runwatch.operators.sequence import with_running
 
 
 def _made_up_runs(spark, n=400, seed=7):
@@ -28,17 +27,6 @@ def _made_up_runs(spark, n=400, seed=7):
     return spark.createDataFrame(rows, schemas.BATCH_RUNS)
 
 
-def test_positions_match_row_numbers(spark):
-    df = _made_up_runs(spark)
-    out = with_positions(df, ["job_id", "started_at", "run_id"], {"pos": F.lit(True), "fails": F.col("status") == "FAILED"}, 5)
-    pdf = df.toPandas().sort_values(["job_id", "started_at", "run_id"]).reset_index(drop=True)
-    pdf["pos"] = range(len(pdf))
-    pdf["fails"] = (pdf.status == "FAILED").astype(int).cumsum() - (pdf.status == "FAILED").astype(int)
-    got = out.select("run_id", "pos", "fails").toPandas().set_index("run_id").sort_index()
-    exp = pdf.set_index("run_id")[["pos", "fails"]].sort_index()
-    pd.testing.assert_frame_equal(got, exp, check_dtype=False)
-
-
 def _brute_streaks(pdf, flag):
     out = []
     for job, g in pdf.sort_values(["job_id", "started_at", "run_id"]).groupby("job_id"):
@@ -111,28 +99,32 @@ def test_concurrency_peak_matches_sweep(spark):
     }
 
 
-def test_positions_hold_for_any_partitioning(spark):
+def test_running_figures_hold_for_any_slots(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
     # Made-up keys and values; a third of the rows share one key.
     rows_strategy = st.lists(
-        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "c"]), st.integers(0, 50), st.booleans()),
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 50), st.sampled_from([True, False, None])),
         min_size=1,
         max_size=120,
     )
 
     @settings(max_examples=6, deadline=None)
-    @given(rows=rows_strategy, parts=st.integers(1, 9))
-    def check(rows, parts):
+    @given(rows=rows_strategy, width=st.integers(1, 60), keyed=st.booleans())
+    def check(rows, width, keyed):
         data = [(k, v, f, i) for i, (k, v, f) in enumerate(rows)]
         df = spark.createDataFrame(data, "k STRING, v INT, f BOOLEAN, id INT")
-        out = with_positions(df, ["k", "v", "id"], {"pos": F.lit(True), "flags": F.col("f")}, parts)
-        got = {r.id: (r.pos, r.flags) for r in out.collect()}
-        ordered = sorted(data, key=lambda r: (r[0], r[1], r[3]))
-        seen = 0
-        for pos, (_, _, f, i) in enumerate(ordered):
-            assert got[i] == (pos, seen)
-            seen += int(f)
+        flagged_id = F.when(F.col("f"), F.col("id"))
+        out = with_running(
+            df, ["k"] if keyed else [], F.floor(F.col("v") / width), ["v", "id"],
+            sums={"pos": F.lit(True), "flags": F.col("f")}, latest={"flagged": flagged_id},
+        )
+        got = {r.id: (r.pos, r.flags, r.flagged) for r in out.collect()}
+        assert len(got) == len(data)
+        for k, v, _, i in data:
+            before = sorted((w, j, f) for key, w, f, j in data if (w, j) < (v, i) and (key == k or not keyed))
+            flagged = [j for _, j, f in before if f]
+            assert got[i] == (len(before), len(flagged), flagged[-1] if flagged else None)
 
     check()
