@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch import schemas
 from runwatch.functions import ACCEPTED_BOOKING_STATUSES
 from runwatch.operators.quality import flag_unknown_keys, not_accepted
 
-BOOKING_COLUMNS = ["booking_id", "run_id", *[c for c in schemas.BOOKING_LOADS.fieldNames() if c not in ("booking_id", "run_id")]]
+BOOKING_COLUMNS = [
+    "booking_id", "run_id", "provider_id", "booking_status", "amount", "currency", "booked_at", "loaded_at"
+]
 #: Of a booking's rows, the greatest in these columns is the current one.
 _RECENCY = ["loaded_at", "run_id", "booked_at", "amount", "booking_status", "provider_id", "currency"]
 

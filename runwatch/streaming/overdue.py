@@ -5,9 +5,9 @@ becomes overdue.  The timers follow the log's own clock, the newest ``logged_at`
 alert needs no further report of its run.  State, timers and delivered alerts are saved
 with the stream's progress: a restart neither loses nor repeats an alert.
 
-Reports must arrive in the order of ``logged_at``; older ones than the newest are dropped
-from the next micro-batch on.  The state lives in RocksDB on the executors' disks.  The state of a finished
-run stays, since a late ``RUNNING`` report must not open that run again.
+Reports must arrive in the order of ``logged_at``: those older than the newest one of the
+micro-batch before are dropped.  The state lives in RocksDB on the executors' disks.  The
+state of a finished run stays, since a late ``RUNNING`` report must not open that run again.
 """
 
 from __future__ import annotations

@@ -20,9 +20,19 @@ def plan_text(df) -> str:
 
 def test_core_jobs_stay_in_the_jvm(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    for job in (monitoring.daily_health_mart_refresh, monitoring.quality_ledger_build, monitoring.incident_pattern_refresh):
+    for job in (
+        monitoring.sla_flags,
+        monitoring.check_failure_rates,
+        monitoring.top_incidents,
+        monitoring.consecutive_failure_streaks,
+        monitoring.sla_breaches_as_of_run,
+        monitoring.run_concurrency_peak,
+        monitoring.incident_episodes,
+        monitoring.error_budget_burn,
+    ):
         text = plan_text(job(spark, folder))
-        assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+        assert "run_log.parquet" in text  # one plan from the raw input on: nothing ran while it was built
+        assert "Python" not in text and "MapInPandas" not in text and "Scan ExistingRDD" not in text
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
@@ -32,7 +42,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_catalog_join_is_broadcast_when_small(spark, data_root):
-    text = plan_text(monitoring.daily_health_mart_refresh(spark, f"{data_root}/sf0.001"))
+    text = plan_text(monitoring.owner_team_daily_health(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in text
 
 
