@@ -55,8 +55,8 @@ _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right, with their offsets and up to 30 characters before them."""
-    mark = "\x01"
-    marked = F.regexp_replace(F.translate(text, mark, " "), pattern, f"{mark}$0{mark}")
+    mark, other = "\x01", "\x02"  # neither is part of any format
+    marked = F.regexp_replace(F.translate(text, mark, other), pattern, f"{mark}$0{mark}")
     nothing = F.struct(
         F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(_FOUND).alias("found")
     )

@@ -88,7 +88,7 @@ def test_secrets_and_window_entropy(spark):
 def test_personal_data_matches_plain_search(spark):
     texts = [
         "a@b.c_d@e.f x@y", "+49 (30) 123-4567. call 030 1234567", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111 1111 1111",
-        "😀 bob@example.com", "order 2020-01-02 12", *ODD_TEXTS,
+        "😀 bob@example.com", "order 2020-01-02 12", "4111\x011111 1111 1111", *ODD_TEXTS,
     ]
     documents = table(spark, texts)
     classifier = personal_data.train_span_classifier(documents)
@@ -101,7 +101,7 @@ def test_personal_data_matches_plain_search(spark):
         assert spans == [m.span() for m in email.finditer(row.text or "")]
     assert [r.clean for r in rows[2:6]] == ["[ip].[ip] 300.1.1.1", "[card]", "😀 [email]", "order 2020-01-02 12"]
     assert rows[1].clean == "[phone]. call [number]"
-    assert [r.clean for r in rows[6:]] == ODD_TEXTS
+    assert [r.clean for r in rows[6:]] == ["4111\x011111 1111 1111", *ODD_TEXTS]
     empty = documents.limit(0)
     assert personal_data.find_personal_data(empty, personal_data.train_span_classifier(empty)).collect() == []
 
