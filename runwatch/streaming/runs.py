@@ -70,9 +70,8 @@ def _touched_dates(spark: SparkSession, store: LatestRowStore, batch: DataFrame,
     micro-batch that is replayed after its merge finds them there.
     """
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        keys = runs.keyed_reports(batch).where(F.col("run_id").isNotNull()).select("run_id").distinct()
-        previous = store.read().select("run_id", "business_date").join(keys, "run_id", "left_semi")
-        days = batch.select("business_date").union(previous.select("business_date")).distinct()
+        previous = store.partitions_of(runs.keyed_reports(batch).where(F.col("run_id").isNotNull()))
+        days = batch.select("business_date").union(previous).distinct()
         days.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema("business_date DATE").parquet(path)
 
@@ -98,8 +97,7 @@ def _quarantine_batch(batch: DataFrame, store: LatestRowStore, epoch_id: int, pa
     unkeyed = keyed.where(F.col("run_id").isNull()).select(
         *runs.QUARANTINE_COLUMNS[:-1], F.lit("missing_key").alias("reason")
     )
-    keys = keyed.where(F.col("run_id").isNotNull()).select("run_id").distinct()
-    rejected = incremental.rejected_runs(store).join(keys, "run_id", "left_semi")
+    rejected = incremental.rejected_runs_of(store, keyed.where(F.col("run_id").isNotNull()))
     (
         unkeyed.unionByName(rejected)
         .withColumn("epoch", F.lit(epoch_id).cast("long"))

@@ -92,6 +92,25 @@ def test_run_store_matches_full_rebuild_in_any_order(spark, scratch):
     assert sorted(incremental.published_runs(again).collect()) == expected
 
 
+def test_run_store_finds_moved_runs_by_index_and_keeps_stored_rows_on_ties(spark, scratch):
+    def report(run_id, date, status, logged):
+        return {"job_id": "job_a", "run_id": run_id, "business_date": b.d(date) if date else None, "status": status,
+                "started_at": b.ts("2024-01-01 01:00:00"), "logged_at": b.ts(f"2024-01-0{logged} 00:00:00")}
+
+    store = incremental.run_report_store(spark, f"{scratch}/store")
+    first = [report("r1", "2024-01-01", "FAILED", 2), report("r2", "2024-01-02", "FAILED", 2), report("r3", None, "FAILED", 2)]
+    later = [report("r1", "2024-01-05", "SUCCESS", 3), report("r2", "2024-01-02", "SUCCESS", 2), report("r4", None, "FAILED", 2)]
+    assert incremental.merge_run_reports(store, b.run_log(spark, first), "b1")
+    assert incremental.merge_run_reports(store, b.run_log(spark, later), "b2")
+    stored = sorted((r.run_id, str(r.business_date), r.status) for r in store.read().collect())
+    assert stored == [
+        ("r1", "2024-01-05", "SUCCESS"), ("r2", "2024-01-02", "FAILED"), ("r3", "None", "FAILED"), ("r4", "None", "FAILED")
+    ]
+    found = store.partitions_of(b.run_log(spark, first[:1]))
+    assert {str(r.business_date) for r in found.collect()} == {"2024-01-01", "2024-01-05"}
+    assert found.inputFiles() and not any("/data/" in file for file in found.inputFiles())
+
+
 def test_catalog_history_merged_in_parts_equals_whole(spark, scratch, data_root):
     from runwatch.operators import catalog
     from runwatch.plans.incremental import refresh_catalog_history
