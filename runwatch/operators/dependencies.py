@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions import RUN_FAILED, RUN_SUCCESS, seconds_between, timestamp_plus_seconds
+from runwatch.sources.tables import checkpointed
 
 _KEY = ["job_id", "business_date"]
 
@@ -46,7 +47,7 @@ def downstream_delay_trace(runs: DataFrame, jobs: DataFrame, dependencies: DataF
     jobs missing from ``jobs`` are ignored.  Each round is checkpointed.
     """
     known = jobs.select("job_id")
-    edges = (
+    edges = checkpointed(
         dependencies.join(known.toDF("upstream_job_id"), "upstream_job_id", "left_semi")
         .join(known.toDF("downstream_job_id"), "downstream_job_id", "left_semi")
         .select(
@@ -54,9 +55,8 @@ def downstream_delay_trace(runs: DataFrame, jobs: DataFrame, dependencies: DataF
             "downstream_job_id",
             (F.greatest(F.coalesce("expected_lag_minutes", F.lit(0)), F.lit(0)) * 60).alias("absorbed"),
         )
-        .checkpoint()
     )
-    moving = delivery_problems(runs, jobs).checkpoint()
+    moving = checkpointed(delivery_problems(runs, jobs))
     reached = moving.where(F.lit(False)).select("*", F.lit(True).alias("changed"))
     while not moving.isEmpty():
         arriving = moving.join(edges, "job_id").select(
@@ -73,9 +73,8 @@ def downstream_delay_trace(runs: DataFrame, jobs: DataFrame, dependencies: DataF
             F.coalesce(F.bool_or(F.when(F.col("before"), F.col("blocked"))), F.lit(False)).alias("blocked_before"),
         )
         changed = ~F.col("late").eqNullSafe(F.col("late_before")) | (F.col("blocked") != F.col("blocked_before"))
-        reached = merged.where(F.col("late").isNotNull() | F.col("blocked")).select(
-            *_KEY, "late", "blocked", changed.alias("changed")
-        ).checkpoint()
+        lasting = merged.where(F.col("late").isNotNull() | F.col("blocked"))
+        reached = checkpointed(lasting.select(*_KEY, "late", "blocked", changed.alias("changed")))
         moving = reached.where("changed").drop("changed")
     return reached.select(
         *_KEY,

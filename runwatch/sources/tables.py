@@ -67,14 +67,19 @@ def complete_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS")
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for intermediate or published tables of one run.
 
-    It lies under the cluster's shared ``spark.checkpoint.dir``, which every
-    executor can reach, so written tables survive the loss of an executor.
-    The folder does not exist yet; the caller creates it by writing to it.
+    It lies under the cluster's shared ``spark.checkpoint.dir`` or, where that is
+    unset, in the warehouse.  Every executor can reach both, so written tables
+    survive the loss of an executor.  The folder does not exist yet; the caller
+    creates it by writing to it.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster "
-            "or pass an explicit output folder"
-        )
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/runwatch/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage; the session's checkpoint folder is set if it has none."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_folder(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
