@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.llm import decontamination, jaccard_join, personal_data, quality, source_mixing
-from runwatch.llm.common import read_table, stored
+from runwatch.llm.common import numbered, read_table, stored
 from runwatch.llm.queries import DECISION
 from runwatch.llm.training import labelled_sample
 
@@ -53,9 +53,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``copies`` and ``taken``, the words that they add up to; documents that the mix doesn't take go."""
-    mix = source_mixing.mix_sources(docs).where("copies > 0")
-    mix = mix.groupBy("doc_id").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
-    return docs.join(mix, "doc_id").select(*docs.columns, "copies", "taken")
+    rows = numbered(docs, "mixing_input")
+    text = F.xxhash64("text")
+    # Hashes to the same as the id alone; documents without an id are told apart by their texts.
+    named = rows.withColumn("_id", F.struct("doc_id", F.when(F.col("doc_id").isNull(), text).alias("text")))
+    named = named.withColumn("_key", F.struct(text.alias("text"), "_row"))
+    mix = source_mixing.mix_sources(named, doc_id="_id", key="_key").where("copies > 0")
+    return rows.join(mix.select("_key._row", "copies", "taken"), "_row").select(*docs.columns, "copies", "taken")
 
 
 STAGES = [

@@ -25,6 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` with the column ``_row``: a number that no other row has, whatever its ids."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id, written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

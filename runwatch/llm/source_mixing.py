@@ -135,16 +135,21 @@ def mix_sources(
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
     most: int = 2,
+    key: str | None = None,
 ) -> DataFrame:
     """``(doc_id, size, source_size, target, rate, copies, taken)`` for each row of ``documents``.
 
     ``size`` counts the text's words, ``copies`` (0 to ``most``) says how often the
     mix takes the document, and ``taken`` the words that this adds.  Documents
     without words take none.  Rows without a source form a source of their own.
-    Rows that repeat an id are documents of their own.
+    Rows that repeat an id are documents of their own.  A column ``key`` is returned
+    too; it decides between rows of one size that repeat an id.
     """
+    keys = [key] if key else []
     sizes = stored(
-        documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), n_words(F.col(text)).alias("size")),
+        documents.select(
+            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"), *keys
+        ),
         "mixing_sizes",
     )
     targets = stored(source_targets(sizes, weights, share, most), "mixing_targets").withColumnRenamed("source", "of")
@@ -159,7 +164,7 @@ def mix_sources(
     dealt = copies_by_size(rated.drop("of", "unit", "tilt", "full"), most)
     cells = stored(dealt.withColumnsRenamed({"source": "of", "size": "of_size"}), "mixing_copies")
     placed = sizes.join(cells, same_source & (F.col("size") == F.col("of_size"))).drop("of", "of_size")
-    return ranked(placed).select(
+    return ranked(placed, ["doc_id", *keys]).select(
         "doc_id",
         "size",
         "source_size",
@@ -167,11 +172,15 @@ def mix_sources(
         "rate",
         F.col("each").alias("copies"),
         (F.col("each") * F.col("size")).alias("taken"),
+        *keys,
     )
 
 
-def ranked(placed: DataFrame) -> DataFrame:
-    """Add ``each``: the copies of one document, when those of its source and size are dealt in the order of hashes."""
+def ranked(placed: DataFrame, ids: list[str]) -> DataFrame:
+    """Add ``each``: the copies of one document, when those of its source and size are dealt in the order of hashes.
+
+    The columns ``ids`` decide between documents of one hash.
+    """
     even, left = F.floor(F.col("copies") / F.col("n")), F.col("copies") % F.col("n")
     chosen = placed.where(left > 0).withColumn("hash", F.xxhash64("doc_id"))
     chosen = chosen.withColumn("bucket", F.pmod(F.col("hash"), F.ceil(F.col("n") / BUCKET)))
@@ -180,7 +189,7 @@ def ranked(placed: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*cell).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("before", F.coalesce(F.sum("in_bucket").over(earlier), F.lit(0)))
     buckets = buckets.select(F.struct(*cell, "bucket").alias("key"), "before")
-    place = F.row_number().over(Window.partitionBy(*cell, "bucket").orderBy("hash", "doc_id"))
+    place = F.row_number().over(Window.partitionBy(*cell, "bucket").orderBy("hash", *ids))
     chosen = chosen.withColumn("place", place).join(buckets, F.struct(*cell, "bucket").eqNullSafe(F.col("key")))
     chosen = chosen.withColumn("each", even + F.when(F.col("before") + F.col("place") <= left, 1).otherwise(0))
     columns = [*placed.columns, F.col("each").cast("long").alias("each")]
