@@ -1,7 +1,7 @@
 """Linking documents whose sets of word shingles are similar, and grouping all that links connect.
 
 1. Each text becomes a set of shingle hashes.  Documents with the same set form
-   one class, represented by its smallest id.
+   one class, named by the smallest number of its rows.
 2. Classes that share a locality-sensitive key are connected into candidate
    groups.  Two linked classes share a key but for a chance of one in 10^9.
 3. Candidate groups are packed into tiles of bounded volume.  Within a tile, and
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.common import stored
+from runwatch.llm.common import numbered, stored
 from runwatch.llm.components import connected_components
 from runwatch.llm.shingles import BandKeys, set_digest, shingle_set
 from runwatch.llm.signature_tree import SignatureTree, n_common
@@ -42,21 +42,36 @@ def group_similar(
     an id are rows of their own.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    sets = stored(
-        texts.select("doc_id", _describe(words, percent)("text").alias("set")).select("doc_id", "set.*"), "shingle_sets"
-    )
+    return group_rows(numbered(texts, "jaccard_texts"), words, percent).drop("_row")
+
+
+def group_rows(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(_row, doc_id, n_shingles, component_id)`` for each of the :func:`numbered` rows ``texts``.
+
+    Rows are told apart by ``_row``; ``doc_id``, of any orderable type, only names the groups.
+    """
+    described = texts.select("_row", "doc_id", _describe(words, percent)("text").alias("set"))
+    sets = stored(described.select("_row", "doc_id", "set.*"), "shingle_sets")
     classes = stored(
         sets.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")),
+        .agg(
+            F.min("_row").alias("id"),
+            F.min("doc_id").alias("smallest"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("keys").alias("keys"),
+        ),
         "shingle_classes",
     )
     candidates = connected_components(classes_sharing_keys(classes), "jaccard_candidates")
-    links = linked_classes(texts, classes.drop("keys"), candidates, words, percent)
-    components = connected_components(links, "jaccard_links").toDF("id", "component_id")
-    grouped = classes.join(components, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
+    links = linked_classes(texts.select("_row", "text"), classes.select("id", "n_shingles"), candidates, words, percent)
+    components = connected_components(links, "jaccard_links").toDF("id", "component")
+    grouped = classes.select("id", "digest", "smallest").join(components, "id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
+    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    grouped = grouped.join(names, "component").select("digest", "component_id")
     return sets.join(grouped, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "_row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -109,7 +124,7 @@ def linked_classes(
     tiles = stored(
         members.join(volumes, "group")
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
-        .join(texts.withColumnRenamed("doc_id", "id"), "id"),
+        .join(texts.withColumnRenamed("_row", "id"), "id"),
         "jaccard_tiles",
     )
     near = tiles.withColumn("label", F.col("id"))
@@ -146,7 +161,7 @@ def compare(rows: DataFrame, words: int, percent: int) -> DataFrame:
         return pd.DataFrame(_links(batch, words, percent), columns=["a", "b"], dtype="int64")
 
     return (
-        rows.select("packed", "pack", "first", "second", "left", "group", "id", "digest", "label", "text")
+        rows.select("packed", "pack", "first", "second", "left", "group", "id", "label", "text")
         .groupBy("packed", "pack", "first", "second")
         .applyInPandas(links, "a long, b long")
     )
@@ -154,9 +169,7 @@ def compare(rows: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _links(rows: pd.DataFrame, words: int, percent: int) -> list[tuple[int, int]]:
     sets = [shingle_set(t, words) for t in rows["text"]]
-    same = [len(s) > 0 and set_digest(s) == bytes(d) for s, d in zip(sets, rows["digest"])]  # not of a repeated id
-    rows = rows.assign(set=sets, size=[len(s) for s in sets]).drop(columns="text")[same]
-    rows = rows.drop_duplicates(["id", "left"]).sort_values(["group", "size", "id"])
+    rows = rows.assign(set=sets, size=[len(s) for s in sets]).drop(columns="text").sort_values(["group", "size", "id"])
     left, right = rows[rows["left"]], rows[~rows["left"]]
     labels = {side: part["label"].to_numpy(copy=True) for side, part in (("left", left), ("right", right))}
     found: list[tuple[int, int]] = []

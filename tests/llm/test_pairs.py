@@ -67,6 +67,14 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, words, percent,
     assert {r.doc_id: r.component_id for r in found} == smallest_reachable(texts, links)
 
 
+def test_similar_documents_with_one_id_for_two_texts(spark):
+    first, second = ([f"{name}{i}" for i in range(60)] for name in "ab")
+    rows = [(1, first), (1, second), (2, [*first, "more"]), (3, [*second, "more"]), (1, first)]
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = jaccard_join.group_similar(documents, words=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_similar_documents_of_empty_table(spark):
     assert jaccard_join.group_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
