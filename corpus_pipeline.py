@@ -26,13 +26,15 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its runs of five words.
+    """Keep one document of each group that shares four fifths of its runs of five words.
 
-    Documents without an id are kept.  Of rows that repeat an id, those that are copies of others go.
+    It is the one with the smallest id; documents without an id come last.
     """
-    groups = jaccard_join.group_similar(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "near_copies_input")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "_row")
+    groups = jaccard_join.group_rows(rows.select("_row", order.alias("doc_id"), "text"), words=5, percent=80)
+    copies = groups.where("doc_id != component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_mix_of_unique_ids_is_that_of_the_operator(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "ab"[i % 2]) for i in range(300)], SCHEMA)
     expected = {r.doc_id: r.copies for r in source_mixing.mix_sources(docs).collect() if r.copies}
     assert {r.doc_id: r.copies for r in corpus_pipeline.mix_to_targets(spark, docs, "").collect()} == expected
+
+
+def test_one_document_of_each_group_of_near_copies_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(7, one), (7, one), (None, one), (5, one + " more"), (None, two), (None, two), (5, three), (9, None)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, one + " more"), (None, two), (5, three), (9, None)}
+    assert len(kept) == 4
