@@ -17,6 +17,12 @@ from runwatch.llm.common import numbered, read_table, stored
 from runwatch.llm.queries import DECISION
 from runwatch.llm.training import labelled_sample
 
+#: Words of a passage that hardly ever meet by chance.
+DISTINCTIVE = 8
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A word, or a character of a script that puts no spaces between words.
+_WORD = rf"[{_UNSPACED}]|[^\x00-/:-@\[-`{{-\x7F{_UNSPACED}]+"
+
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose quality is at least :data:`DECISION`."""
@@ -38,8 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents without a passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, folder, "benchmark"), output="_found")
+    """Keep documents without a passage of a benchmark item of at least :data:`DISTINCTIVE` words.
+
+    Shorter items, such as an answer of one word, also occur in texts that have nothing to do with the benchmark.
+    """
+    items = read_table(spark, folder, "benchmark").where(F.regexp_count("text", F.lit(_WORD)) >= DISTINCTIVE)
+    found = decontamination.find_benchmark_passages(docs, items, output="_found")
     return found.where("_found.n_hit = 0").select(*docs.columns)
 
 

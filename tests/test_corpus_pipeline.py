@@ -40,3 +40,12 @@ def test_one_document_of_each_group_of_near_copies_stays(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert {(r.doc_id, r.text) for r in kept} == {(5, one + " more"), (None, two), (5, three), (9, None)}
     assert len(kept) == 4
+
+
+def test_only_distinctive_benchmark_passages_drop_documents(spark, scratch):
+    question, chinese = "Which of these two made up rivers is longer", "哪一条虚构的河流更长"
+    items = [("1", "Paris"), ("2", question), ("3", chinese), ("4", None)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["We flew to Paris, Paris, " + "Paris " * 12, f"Quiz: {question.lower()}?", f"({chinese})", None]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [0, 3]
