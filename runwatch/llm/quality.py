@@ -14,7 +14,7 @@ A null text, or one of white space only, scores the share of good training docum
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.llm import chains
+
 _CLASSES = {"upper": 0, "lower": 1, "digit": 2, "space": 3, "mark": 4, "pipe": 5, "symbol": 6}
 _CLASS_OF = np.array(
     [
@@ -33,8 +35,8 @@ _CLASS_OF = np.array(
     ]
 )
 N_FEATURES = 12
-#: Documents whose chains are computed together.
-BATCH = 512
+#: Lines whose chains are computed together, at least; a document is not split.
+LINES = 50_000
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -69,108 +71,58 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.hstack([own, around[:-2], around[2:]])
 
 
-@dataclass
-class LineChain:
-    """Weights of the features for the label good, and what two equal labels in a row add."""
-
-    weights: np.ndarray
-    stay: np.ndarray
-
-    def marginals(self, features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For several documents at once, padded to the longest: which lines exist, each line's
-        probability of being good, and for bad and good the expected number of equal labels in a row."""
-        n_lines = np.array([len(f) for f in features])
-        exists = np.arange(n_lines.max()) < n_lines[:, None]
-        score = np.zeros(exists.shape)
-        score[exists] = np.clip(np.concatenate(features) @ self.weights, -30, 30)
-        good = 1 / (1 + np.exp(-score))
-        emit = np.where(exists[..., None], np.stack([1 - good, good], axis=-1), 1.0)
-        step = np.exp(np.diag(self.stay))
-        forward, backward = emit.copy(), np.ones_like(emit)
-        for t in range(1, exists.shape[1]):
-            forward[:, t] *= forward[:, t - 1] @ step
-            forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
-        for t in range(exists.shape[1] - 2, -1, -1):
-            after = (emit[:, t + 1] * backward[:, t + 1]) @ step
-            backward[:, t] = np.where(exists[:, t + 1, None], after / after.sum(axis=1, keepdims=True), 1.0)
-        both = forward * backward
-        probability = both[..., 1] / both.sum(axis=-1)
-        joint = forward[:, :-1, :, None] * step * (emit * backward)[:, 1:, None, :]
-        joint = joint / joint.sum(axis=(2, 3), keepdims=True) * exists[:, 1:, None, None]
-        return exists, probability, np.array([joint[..., 0, 0].sum(), joint[..., 1, 1].sum()])
-
-
 @dataclass
 class QualityModel:
-    chain: LineChain
+    chain: chains.Chain
     slope: float
     offset: float
     base: float
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """The calibrated quality of each text, from 0 to 1."""
-        result = np.full(len(texts), self.base)
-        filled = [i for i, t in enumerate(texts) if t and not t.isspace()]
-        described = {i: line_features(texts[i]) for i in filled}
-        filled.sort(key=lambda i: len(described[i][0]))
-        for k in range(0, len(filled), BATCH):
-            rows = filled[k : k + BATCH]
-            shares = good_shares(self.chain, [described[i] for i in rows])
-            result[rows] = 1 / (1 + np.exp(-(self.slope * shares + self.offset)))
+        filled, shares, n_texts, n_lines, described = [], [], 0, 0, []
+        for text in texts:
+            if text and not text.isspace():
+                filled.append(n_texts)
+                described.append(line_features(text))
+                n_lines += len(described[-1][0])
+            n_texts += 1
+            if n_lines >= LINES:
+                shares.append(good_shares(self.chain, described))
+                n_lines, described = 0, []
+        if described:
+            shares.append(good_shares(self.chain, described))
+        result = np.full(n_texts, self.base)
+        if filled:
+            result[filled] = 1 / (1 + np.exp(-(self.slope * np.concatenate(shares) + self.offset)))
         return result
 
 
-def good_shares(chain: LineChain, described: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def good_shares(chain: chains.Chain, described: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Each document's mean probability of a good line, weighted by length."""
-    exists, probability, _ = chain.marginals([features for _, features in described])
-    lengths = np.zeros(exists.shape)
-    lengths[exists] = np.concatenate([n for n, _ in described])
-    return (probability * lengths).sum(axis=1) / lengths.sum(axis=1)
+    n_lines = np.array([len(lengths) for lengths, _ in described])
+    probability, _ = chain.marginals(np.concatenate([features for _, features in described]), n_lines)
+    lengths, starts = np.concatenate([lengths for lengths, _ in described]), np.cumsum(n_lines) - n_lines
+    return np.add.reduceat(probability * lengths, starts) / np.add.reduceat(lengths, starts)
 
 
 def train_quality(sample: list[tuple[str, int]], steps: int = 80, rounds: int = 2) -> QualityModel:
     """Fit the chain to labelled texts (label 1: good).  Without texts of both labels, every text scores their share."""
     base = float(np.mean([y for _, y in sample])) if sample else 0.5
     sample = [(t, y) for t, y in sample if not t.isspace() and t]
-    chain = LineChain(np.zeros(3 * N_FEATURES), np.zeros(2))
+    chain = chains.Chain(np.zeros(3 * N_FEATURES), np.zeros(2))
     if len({y for _, y in sample}) < 2:
         return QualityModel(chain, 0.0, float(np.log((base + 1e-3) / (1 - base + 1e-3))), base)
-    described = sorted(((*line_features(t), y) for t, y in sample), key=lambda d: len(d[0]))
-    batches = [described[k : k + BATCH] for k in range(0, len(described), BATCH)]
-    labels = [[np.full(len(n), y, float) for n, _, y in batch] for batch in batches]
+    described, labels = [line_features(t) for t, _ in sample], np.array([y for _, y in sample], float)
+    features, n_lines = np.concatenate([f for _, f in described]), np.array([len(n) for n, _ in described])
+    of_documents = of_lines = np.repeat(labels, n_lines)
     for _ in range(rounds):
-        _fit_chain(chain, batches, labels, steps)
-        alone = LineChain(chain.weights, np.zeros(2))
-        for batch, of_lines in zip(batches, labels):
-            exists, probability, _ = alone.marginals([f for _, f, _ in batch])
-            for i, (n, _, y) in enumerate(batch):
-                of_lines[i] = np.full(len(n), 1.0) if y else (probability[i, : len(n)] > 0.9).astype(float)
-    shares = np.concatenate([good_shares(chain, [(n, f) for n, f, _ in batch]) for batch in batches])
-    slope, offset = _fit_logistic(shares, np.array([y for _, _, y in described], float))
+        chains.fit(chain, [(features, n_lines, of_lines)], steps)
+        of_lines = np.where(of_documents == 1, 1.0, chain.alone(features) > 0.9)
+    slope, offset = _fit_logistic(good_shares(chain, described), labels)
     return QualityModel(chain, slope, offset, base)
 
 
-def _fit_chain(chain: LineChain, batches: list, labels: list, steps: int, rate: float = 0.15) -> None:
-    """Raise the labels' regularised likelihood by Adam steps over all batches."""
-    n_lines = sum(len(y) for of_batch in labels for y in of_batch)
-    parameters = np.concatenate([chain.weights, chain.stay])
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        gradient = -1e-4 * n_lines * parameters
-        for batch, of_lines in zip(batches, labels):
-            exists, probability, equal = chain.marginals([f for _, f, _ in batch])
-            y = np.concatenate(of_lines)
-            gradient[:-2] += np.concatenate([f for _, f, _ in batch]).T @ (y - probability[exists])
-            for label in (0, 1):
-                observed = sum(((v[1:] == label) & (v[:-1] == label)).sum() for v in of_lines)
-                gradient[label - 2] += observed - equal[label]
-        gradient /= n_lines
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient**2
-        parameters = parameters + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        chain.weights, chain.stay = parameters[:-2], parameters[-2:]
-
-
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a lightly regularised logistic regression on one variable, by Newton steps."""
     design, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
@@ -189,9 +141,6 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text",
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            values = [
-                model.scores(texts.slice(k, BATCH).to_pylist()) for k in range(0, len(texts), BATCH)
-            ]
-            yield pa.array(np.concatenate(values) if values else [], pa.float64())
+            yield pa.array(model.scores(text.as_py() for text in texts), pa.float64())
 
     return documents.withColumn(output, score(F.col(text)).cast("double"))

@@ -16,12 +16,15 @@ from runwatch.llm import (
     embedding_dedup,
     jaccard_join,
     language_id,
+    lexical_search,
+    page_text,
     personal_data,
     quality,
     secret_scan,
     source_mixing,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from runwatch.llm.common import id_fold, read_table, sha256, span_list, spans_of, stored
 from runwatch.llm.training import labelled_sample
@@ -119,3 +122,30 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         personal_data.find_personal_data(documents, classifier, output="found").select("doc_id", "found"), "personal_data"
     )
     return _located(found, {kind: f"n_{kind}" for kind in personal_data.FORMATS})
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with its squared distance from them, summed over its label too, and a codebook digest."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    encoded = vector_codes.encode_vectors(vectors, codebooks).select("vec_id", "label", "code.*")
+    coded = stored(encoded, "vector_codes")
+    of_labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("entries", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    numbers = ",".join(str(x) for book in codebooks for entry in book.tolist() for x in entry)
+    return coded.join(of_labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", sha256(F.lit(numbers)).alias("codebooks_sha256")
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length, by a model trained on pages that declare their article."""
+    pages = read_table(spark, folder, "pages")
+    model = page_text.train_extractor(page_text.declared_pages(pages))
+    extracted = page_text.extract_text(pages.select("page_id", "url", "html"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
