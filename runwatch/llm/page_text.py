@@ -182,11 +182,16 @@ LabelledPage = tuple[str, list[str]]
 
 
 def declared_pages(pages: DataFrame, html: str = "html", size: int = 400, max_length: int = 200_000) -> list[LabelledPage]:
-    """Up to ``size`` pages of at most ``max_length`` characters whose markup declares an article, chosen by a hash."""
-    declaring = pages.select(F.col(html).alias("html")).where(F.length("html") <= max_length)
-    declaring = declaring.where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    rows = declaring.orderBy(F.xxhash64("html"), "html").limit(size).collect()
-    return [(row.html, [block.text for block in leaf_blocks(row.html) if block.part == MAIN]) for row in rows]
+    """Up to ``size`` different pages of at most ``max_length`` characters whose markup declares an article.
+
+    A hash chooses them before their text is looked at, so only the chosen pages reach the driver.
+    """
+    page = F.col(html)
+    declaring = pages.where((F.length(page) <= max_length) & page.rlike(r"(?i)<(article|main)\b"))
+    hashed = declaring.select(F.xxhash64(page).alias("hash"), page.alias("html"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(size)
+    rows = hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("html").alias("html")).collect()
+    return [(row.html, [block.text for block in leaf_blocks(row.html) if block.part == MAIN]) for row in sorted(rows)]
 
 
 def train_extractor(labelled: list[LabelledPage], steps: int = 150) -> chains.Chain:
