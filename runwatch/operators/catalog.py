@@ -36,8 +36,8 @@ def cleaned_catalog(job_catalog: DataFrame, *others: str) -> DataFrame:
     )
 
 
-def current_revisions(job_catalog: DataFrame, prefer: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``job_id``: its revision with the greatest ``updated_at``.
+def current_revisions(job_catalog: DataFrame, prefer: tuple[str, ...] = (), per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``job_id``, and per value of the columns ``per``: its revision with the greatest ``updated_at``.
 
     ``max`` over a struct led by ``updated_at`` picks the newest revision with
     a partial aggregation before the shuffle, so a job with very many
@@ -46,24 +46,24 @@ def current_revisions(job_catalog: DataFrame, prefer: tuple[str, ...] = ()) -> D
     columns; exact repeats collapse.
     """
     newest = F.max(F.struct("updated_at", *prefer, *_ATTRIBUTES)).alias("rev")
-    cleaned = cleaned_catalog(job_catalog, *prefer)
-    return cleaned.groupBy("job_id").agg(newest).select("job_id", "rev.*").drop(*prefer)
+    cleaned = cleaned_catalog(job_catalog, *prefer, *per)
+    return cleaned.groupBy("job_id", *per).agg(newest).select("job_id", *per, "rev.*").drop(*prefer)
 
 
-def _missing_required() -> F.Column:
+def missing_required() -> F.Column:
     return F.greatest(*[F.col(c).isNull() for c in JOB_COLUMNS])
 
 
 def job_catalog_load(job_catalog: DataFrame) -> DataFrame:
     """The ``batch_jobs`` table: the complete current definition of every job."""
-    return current_revisions(job_catalog).where(~_missing_required()).select(*JOB_COLUMNS)
+    return current_revisions(job_catalog).where(~missing_required()).select(*JOB_COLUMNS)
 
 
 def job_catalog_rejects(job_catalog: DataFrame) -> DataFrame:
     """Jobs left out of ``batch_jobs`` because their newest revision lacks a required value."""
     current = current_revisions(job_catalog)
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in JOB_COLUMNS])
-    return current.where(_missing_required()).select(
+    return current.where(missing_required()).select(
         *JOB_COLUMNS,
         "updated_at",
         F.lit("missing_value").alias("reason"),

@@ -68,9 +68,13 @@ def rejection_reason() -> F.Column:
     return F.when(F.col("status") == RUN_RUNNING, F.lit("unfinished")).when(missing, F.lit("missing_value"))
 
 
-def latest_raw_reports(keyed: DataFrame, with_messages: bool = True, prefer: tuple[str, ...] = ()) -> DataFrame:
+def latest_raw_reports(
+    keyed: DataFrame, with_messages: bool = True, prefer: tuple[str, ...] = (), per: tuple[str, ...] = ()
+) -> DataFrame:
     """Each keyed run's latest report as logged (greatest ``logged_at``, then ``started_at``).
 
+    With columns ``per``, the latest one for each of their values.
+
     ``keyed`` holds reports with their run key (see :func:`keyed_reports`), or
     rows of this function's own output: the choice is a ``max`` over a struct
     led by (logged_at, started_at), which is associative, so merging stored
@@ -86,7 +90,8 @@ def latest_raw_reports(keyed: DataFrame, with_messages: bool = True, prefer: tup
     """
     fields = _REPORT_FIELDS if with_messages else _REPORT_FIELDS[:-1]
     latest = F.max(F.struct("logged_at", "started_at", *prefer, *fields)).alias("r")
-    return keyed.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "r.*").drop(*prefer)
+    by_run = keyed.where(F.col("run_id").isNotNull()).groupBy("run_id", *per)
+    return by_run.agg(latest).select("run_id", *per, "r.*").drop(*prefer)
 
 
 def publishable(latest_raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runwatch.operators import (
     audit,
     catalog,
+    contention,
     dependencies,
     health,
     incidents,
@@ -68,6 +69,14 @@ def daily_health_mart_refresh(spark: SparkSession, folder: str, out_dir: str | N
     return _write(spark, Inputs(spark, folder).mart, "mart_daily_job_health", out_dir)
 
 
+def daily_health_revisions(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Append every state that the daily health mart went through since the last stored day; returns the stored history."""
+    from runwatch.plans.incremental import append_health_revisions
+
+    i = Inputs(spark, folder)
+    return append_health_revisions(spark, history_path or work_folder(spark, "health_revisions"), i.run_log, i.job_catalog)
+
+
 def incident_pattern_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write ``incident_patterns``: error codes recurring across failed runs, with reach and advice."""
     return _write(spark, Inputs(spark, folder).patterns, "incident_patterns", out_dir)
@@ -350,6 +359,11 @@ def run_concurrency_peak(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.run_concurrency_peak(Inputs(spark, folder).lean_runs)
 
 
+def lock_contention_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs that run while another job fails on a target lock, and how usual that is."""
+    return contention.lock_contention_pairs(Inputs(spark, folder).lean_runs, min_failures=2)
+
+
 # ---- duration statistics ----------------------------------------------------------------------
 
 
