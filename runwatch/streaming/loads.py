@@ -1,16 +1,21 @@
-"""Streaming load checks: measure booking loads per run while target and source rows stream in.
+"""Streaming load checks: measure each run's booking load while its rows stream in, and judge it once it is complete.
 
-The loaded (target) rows and the extracted (source) rows arrive as two
+Loaded (target) rows, extracted (source) rows and run reports arrive as three
 streams, tagged and unioned into one.  Every micro-batch is reduced to
 additive partial counts -- per run, and per (run, booking key) for the
 uniqueness check -- written into tables partitioned by the micro-batch's
 epoch id.  A replayed epoch therefore rewrites its own partition instead of
-adding to the counts.  Verdicts are published from the sum of all partials:
-each run gets one row per rule.
+adding to the counts.  From time to time the counts of earlier epochs are summed
+into one table, so readers need not open a folder per epoch.
+
+A run's load is complete once a report says that the run is no longer running.  Only
+then are its verdicts published: one row per rule.  Booking rows that still
+follow revise them.  When all streams have ended, the other runs are judged too.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,34 +31,31 @@ from runwatch.functions import (
     CHECK_KEY_UNIQUE,
     CHECK_NAMES,
     CHECK_ROW_COUNT,
+    RUN_RUNNING,
     count_where,
 )
 from runwatch.operators import quality
+from runwatch.sources.tables import complete_folders
 
-RUN_PART_SCHEMA = (
-    "run_id STRING, loaded_rows BIGINT, extract_rows BIGINT, null_keys BIGINT, bad_status BIGINT, "
-    "unknown_fk BIGINT, epoch BIGINT"
-)
+_COUNTS = ("loaded_rows", "extract_rows", "null_keys", "bad_status", "unknown_fk", "final_reports")
+RUN_PART_SCHEMA = "run_id STRING, " + ", ".join(f"{name} BIGINT" for name in _COUNTS) + ", epoch BIGINT"
 KEY_PART_SCHEMA = "run_id STRING, booking_id BIGINT, n BIGINT, epoch BIGINT"
 
 
-def read_booking_streams(spark: SparkSession, loads_source: str, extract_source: str) -> DataFrame:
-    """Loaded and extracted booking rows as one tagged stream (``is_load``)."""
+def read_load_streams(spark: SparkSession, loads_source: str, extract_source: str, reports_source: str) -> DataFrame:
+    """Loaded rows, extracted rows and run reports as one stream, tagged by ``origin``."""
     loads = spark.readStream.schema(schemas.BOOKING_LOADS).parquet(loads_source).select(
-        "run_id", "booking_id", "provider_id", "booking_status", F.lit(True).alias("is_load")
-    )
-    extract = spark.readStream.schema(schemas.BOOKING_EXTRACT).parquet(extract_source).select(
-        "run_id",
-        "booking_id",
-        "provider_id",
-        F.lit(None).cast("string").alias("booking_status"),
-        F.lit(False).alias("is_load"),
+        F.lit("load").alias("origin"), "run_id", "booking_id", "provider_id", F.col("booking_status").alias("status")
     )
-    return loads.unionByName(extract)
+    extract = spark.readStream.schema(schemas.BOOKING_EXTRACT).parquet(extract_source)
+    reports = spark.readStream.schema(schemas.RUN_LOG).parquet(reports_source).where("run_id IS NOT NULL")
+    return loads.unionByName(
+        extract.select(F.lit("extract").alias("origin"), "run_id"), allowMissingColumns=True
+    ).unionByName(reports.select(F.lit("report").alias("origin"), "run_id", "status"), allowMissingColumns=True)
 
 
 class LoadCheckTables:
-    """Folders of the partial-count tables under ``base``."""
+    """Folders of the partial-count tables under ``base``, and of their sums over earlier epochs."""
 
     def __init__(self, base: str):
         self.base = base.rstrip("/")
@@ -65,6 +67,25 @@ def _write_epoch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
 
 
+def _counts(spark: SparkSession, parts: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The sums per ``keys`` of all partial counts, or of those of epochs ``before`` the given one."""
+    summed = complete_folders(spark, f"{parts}_summed")
+    stored = spark.read.schema(schema).parquet(parts)
+    if summed:
+        stored = stored.where(F.col("epoch") >= int(summed[-1].rpartition("/")[2].partition("-")[0]))
+    if before is not None:
+        stored = stored.where(F.col("epoch") < before)
+    if summed:
+        stored = stored.drop("epoch").unionByName(spark.read.schema(schema).parquet(summed[-1]).drop("epoch"))
+    counts = [name for name in stored.columns if name not in (*keys, "epoch")]
+    return stored.groupBy(*keys).agg(*[F.sum(name).cast("long").alias(name) for name in counts])
+
+
+def _sum_earlier_epochs(spark: SparkSession, parts: str, schema: str, keys: Sequence[str], epoch: int) -> None:
+    """Store the sums over all epochs before ``epoch`` in a new folder that starts with its number."""
+    _counts(spark, parts, schema, keys, before=epoch).write.parquet(f"{parts}_summed/{epoch:012d}-{uuid.uuid4().hex}")
+
+
 def start_load_check_stream(
     rows: DataFrame,
     registry: DataFrame,
@@ -72,18 +93,25 @@ def start_load_check_stream(
     checkpoint: str,
     accepted: Sequence[str] = ACCEPTED_BOOKING_STATUSES,
     trigger: dict | None = None,
+    sum_every: int = 100,
 ) -> StreamingQuery:
-    """Start the stream that turns every micro-batch of booking rows into epoch-partitioned partial counts."""
+    """Start the stream that turns every micro-batch into epoch-partitioned partial counts.
+
+    Every ``sum_every`` epochs, the counts of all earlier ones are summed.
+    """
+    is_load, is_extract = F.col("origin") == "load", F.col("origin") == "extract"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        loads = batch.where(F.col("is_load"))
+        loads = batch.where(is_load)
         flagged = quality.flag_unknown_keys(batch, registry, "provider_id")
+        final = (F.col("origin") == "report") & ~F.col("status").eqNullSafe(RUN_RUNNING)
         per_run = flagged.groupBy("run_id").agg(
-            count_where(F.col("is_load")).alias("loaded_rows"),
-            count_where(~F.col("is_load")).alias("extract_rows"),
-            count_where(F.col("is_load") & F.col("booking_id").isNull()).alias("null_keys"),
-            count_where(F.col("is_load") & quality.not_accepted("booking_status", accepted)).alias("bad_status"),
-            count_where(F.col("is_load") & F.coalesce(F.col("_unknown"), F.lit(False))).alias("unknown_fk"),
+            count_where(is_load).alias("loaded_rows"),
+            count_where(is_extract).alias("extract_rows"),
+            count_where(is_load & F.col("booking_id").isNull()).alias("null_keys"),
+            count_where(is_load & quality.not_accepted("status", accepted)).alias("bad_status"),
+            count_where(is_load & F.coalesce(F.col("_unknown"), F.lit(False))).alias("unknown_fk"),
+            count_where(final).alias("final_reports"),
         )
         keys = loads.where(F.col("booking_id").isNotNull()).groupBy("run_id", "booking_id").agg(
             F.count(F.lit(1)).alias("n")
@@ -91,21 +119,26 @@ def start_load_check_stream(
         epoch = F.lit(epoch_id).cast("long")
         _write_epoch(per_run.withColumn("epoch", epoch), tables.run_parts)
         _write_epoch(keys.withColumn("epoch", epoch), tables.key_parts)
+        if epoch_id and epoch_id % sum_every == 0:
+            session = batch.sparkSession
+            _sum_earlier_epochs(session, tables.run_parts, RUN_PART_SCHEMA, ["run_id"], epoch_id)
+            _sum_earlier_epochs(session, tables.key_parts, KEY_PART_SCHEMA, ["run_id", "booking_id"], epoch_id)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_load_verdicts(spark: SparkSession, tables: LoadCheckTables, rules: DataFrame) -> DataFrame:
-    """Verdicts over everything streamed so far: one row per run and rule."""
-    parts = spark.read.schema(RUN_PART_SCHEMA).parquet(tables.run_parts)
-    totals = parts.groupBy("run_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("loaded_rows", "extract_rows", "null_keys", "bad_status", "unknown_fk")]
-    )
-    keys = spark.read.schema(KEY_PART_SCHEMA).parquet(tables.key_parts)
+def read_load_verdicts(spark: SparkSession, tables: LoadCheckTables, rules: DataFrame, ended: bool = False) -> DataFrame:
+    """One row per rule for every run whose load is complete, over everything streamed so far.
+
+    ``ended`` says that all streams have been read to the end, which completes every load.
+    """
+    totals = _counts(spark, tables.run_parts, RUN_PART_SCHEMA, ["run_id"])
+    totals = totals.where(F.col("loaded_rows") + F.col("extract_rows") > 0)
+    if not ended:
+        totals = totals.where(F.col("final_reports") > 0)
     surplus = (
-        keys.groupBy("run_id", "booking_id")
-        .agg(F.sum("n").alias("n"))
+        _counts(spark, tables.key_parts, KEY_PART_SCHEMA, ["run_id", "booking_id"])
         .groupBy("run_id")
         .agg(F.sum(F.col("n") - 1).cast("long").alias(CHECK_KEY_UNIQUE))
     )

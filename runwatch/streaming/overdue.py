@@ -108,11 +108,16 @@ def start_overdue_run_stream(
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available, then stop).
     """
-    conf = reports.sparkSession.conf
+    return start_alert_stream(overdue_run_alerts(reports, jobs), path, checkpoint, trigger)
+
+
+def start_alert_stream(alerts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream of alerts that a stateful processor raises, with its state in RocksDB."""
+    conf = alerts.sparkSession.conf
     before = conf.get(_STORE)
     conf.set(_STORE, _ROCKSDB)  # the query keeps the settings that it starts with
     try:
-        writer = overdue_run_alerts(reports, jobs).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or {"availableNow": True})).start(path)
     finally:
         conf.set(_STORE, before)

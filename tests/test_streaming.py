@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from runwatch import schemas
 from runwatch.operators import catalog, health, incidents, runs
 from runwatch.plans import incremental
+from runwatch.streaming import loads as load_stream
 from runwatch.streaming import runs as stream
 from tests import builders as b
 
@@ -100,3 +102,36 @@ def test_restart_replays_nothing_twice(spark, scratch):
     alerts = stream.read_alerts(spark, tables.sla_alerts, stream.ALERT_SCHEMA)
     assert alerts.count() == alerts.select("run_id").distinct().count() == 3
     assert dt.date(2024, 1, 4) in {r.business_date for r in alerts.collect()}
+
+
+def test_load_verdicts_wait_for_the_runs_completion(spark, scratch):
+    at = b.ts("2024-01-02 10:00:00")
+
+    def deliver(loads, extract, reports):
+        arriving = {
+            "loads": (schemas.BOOKING_LOADS, [(run, n, 1, "CONFIRMED", 1.0, "EUR", at, at) for run, n in loads]),
+            "extract": (schemas.BOOKING_EXTRACT, [(run, n, 1, "direct-web", at) for run, n in extract]),
+        }
+        for name, (schema, rows) in arriving.items():
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/{name}")
+        log = b.run_log(spark, [{"run_id": run, "status": status, "logged_at": at} for run, status in reports])
+        log.write.mode("append").parquet(f"{scratch}/reports")
+        rows = load_stream.read_load_streams(spark, f"{scratch}/loads", f"{scratch}/extract", f"{scratch}/reports")
+        load_stream.start_load_check_stream(
+            rows, registry, tables, f"{scratch}/checkpoint", sum_every=1
+        ).awaitTermination()
+        return verdicts()
+
+    def verdicts(**options):
+        found = load_stream.read_load_verdicts(spark, tables, b.rules(spark), **options).collect()
+        return {(r.run_id, r.check_name): r.failed_records for r in found}
+
+    registry = spark.createDataFrame([(1, "p", "DE", True, at)], schemas.PROVIDER_REGISTRY)
+    tables = load_stream.LoadCheckTables(f"{scratch}/tables")
+    assert deliver([("a", 1), ("a", 1), ("b", 1)], [("a", 1), ("a", 2)], [("a", "RUNNING")]) == {}
+    first = deliver([], [], [("a", None), ("without_rows", "SUCCESS")])
+    assert len(first) == 5 and first["a", "primary_key_unique"] == 1 and first["a", "source_to_target_row_count"] == 0
+    later = deliver([("a", 1), ("a", 3), ("a", 4)], [("c", 1)], [])
+    assert len(later) == 5 and later["a", "primary_key_unique"] == 2 and later["a", "source_to_target_row_count"] == 3
+    ended = verdicts(ended=True)
+    assert {run for run, _ in ended} == {"a", "b", "c"} and ended["c", "source_to_target_row_count"] == 1
