@@ -116,6 +116,12 @@ def run_log_ingest(run_log: DataFrame, with_messages: bool = True) -> DataFrame:
     return latest_reports(run_log, with_messages).where(F.col("reason").isNull()).select(*columns)
 
 
+def unkeyed_reports(run_log: DataFrame) -> DataFrame:
+    """The distinct reports that have no run key even after derivation, with the reason ``missing_key``."""
+    unkeyed = keyed_reports(run_log).where(F.col("run_id").isNull()).drop("key_derived").distinct()
+    return unkeyed.withColumn("reason", F.lit("missing_key"))
+
+
 def run_log_quarantine(run_log: DataFrame) -> DataFrame:
     """Reports that cannot become runs, with the reason.
 
@@ -124,17 +130,8 @@ def run_log_quarantine(run_log: DataFrame) -> DataFrame:
     ``missing_value``: the latest report lacks a required value after
     derivation.  Superseded older reports are not rejected.
     """
-    unkeyed = (
-        keyed_reports(run_log)
-        .where(F.col("run_id").isNull())
-        .drop("key_derived")
-        .distinct()
-        .select(*QUARANTINE_COLUMNS[:-1], F.lit("missing_key").alias("reason"))
-    )
-    rejected = latest_reports(run_log, with_messages=False).where(F.col("reason").isNotNull()).select(
-        *QUARANTINE_COLUMNS
-    )
-    return unkeyed.unionByName(rejected)
+    rejected = latest_reports(run_log, with_messages=False).where(F.col("reason").isNotNull())
+    return unkeyed_reports(run_log).select(*QUARANTINE_COLUMNS).unionByName(rejected.select(*QUARANTINE_COLUMNS))
 
 
 def run_id_collisions(run_log: DataFrame) -> DataFrame:

@@ -33,10 +33,11 @@ def _write(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, *
 
 
 def run_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``batch_runs``, one conformed row per finished, complete run, and the quarantine; returns the stored runs."""
-    i = Inputs(spark, folder)
-    _write(spark, runs.run_log_quarantine(i.run_log), "rejected_run_reports", out_dir)
-    return _write(spark, i.runs, "batch_runs", out_dir, "business_date")
+    """Write ``batch_runs``, one conformed row per finished, complete run, and the quarantine in one pass; returns the runs."""
+    from runwatch.plans.storage import store_run_reports
+
+    path = f"{(out_dir or work_folder(spark, 'run_log_ingest')).rstrip('/')}/run_reports"
+    return store_run_reports(Inputs(spark, folder), path)["batch_runs"]
 
 
 def run_log_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -107,14 +107,29 @@ def test_refresh_publishes_only_after_audit(spark, scratch, data_root):
 def test_refresh_refuses_to_publish_violations(spark, scratch, data_root, monkeypatch):
     from runwatch.plans.inputs import Inputs
 
-    def broken(i):
-        jobs = catalog.job_catalog_load(b.golden_catalog(spark))
-        all_runs = runs.run_log_ingest(b.golden_run_log(spark))
-        return jobs.unionByName(jobs), all_runs, all_runs.limit(0).withColumn("reason", F.lit("x"))
-
-    monkeypatch.setattr(storage, "_conformed", broken)
-    derived = ("data_quality_checks", "incident_patterns", "mart_daily_job_health")
-    monkeypatch.setattr(storage, "_derived", lambda i, j, r: {n: _tables(spark, r, j)[n] for n in derived})
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    load = catalog.job_catalog_load
+    monkeypatch.setattr(storage.catalog, "job_catalog_load", lambda feed: load(feed).unionByName(load(feed)))
     with pytest.raises(storage.ConstraintViolation):
-        storage.refresh_monitoring(spark, Inputs(spark, f"{data_root}/sf0.001"), f"{scratch}/m")
-    assert not os.path.exists(f"{scratch}/m")
+        storage.refresh_monitoring(spark, inputs, f"{scratch}/m")
+    with pytest.raises(FileNotFoundError):
+        storage.current_snapshot(spark, f"{scratch}/m")
+    monkeypatch.undo()
+    storage.refresh_monitoring(spark, inputs, f"{scratch}/m")
+    current = storage.current_snapshot(spark, f"{scratch}/m")
+    monkeypatch.setattr(storage.catalog, "job_catalog_load", lambda feed: load(feed).unionByName(load(feed)))
+    with pytest.raises(storage.ConstraintViolation):
+        storage.refresh_monitoring(spark, inputs, f"{scratch}/m")
+    assert storage.current_snapshot(spark, f"{scratch}/m") == current
+
+
+def test_run_log_is_conformed_once(spark, scratch, data_root, monkeypatch):
+    from runwatch.plans.inputs import Inputs
+
+    calls = []
+    latest = runs.latest_reports
+    monkeypatch.setattr(runs, "latest_reports", lambda *args, **options: calls.append(1) or latest(*args, **options))
+    tables = storage.store_run_reports(Inputs(spark, f"{data_root}/odd"), f"{scratch}/reports")
+    assert len(calls) == 1 and tables["orphan_runs"].isEmpty()
+    log = spark.read.parquet(f"{data_root}/odd/run_log.parquet")
+    assert sorted(tables["rejected_run_reports"].collect(), key=str) == sorted(runs.run_log_quarantine(log).collect(), key=str)
