@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.llm.arrays import before_each, bound, in_parts
+
 #: Strict formats, in the order in which findings with the same start are listed.  A match that
 #: fails in the middle of a run of characters isn't tried again from within the run.
 FORMATS = {
@@ -57,24 +59,26 @@ def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right, with their offsets and up to 30 characters before them."""
     mark, other = "\x01", "\x02"  # neither is part of any format
     marked = F.regexp_replace(F.translate(text, mark, other), pattern, f"{mark}$0{mark}")
-    nothing = F.struct(
-        F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(_FOUND).alias("found")
-    )
 
-    def step(state: Column, piece: Column) -> Column:
-        # Pieces between marks are in turn outside and inside a match.
-        end = state["at"] + F.length(piece)
-        match = F.struct(
-            state["at"].alias("start"), end.alias("end"), piece.alias("value"), state["before"].alias("before")
-        )
-        return F.struct(
-            end.alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.when(state["inside"], "").otherwise(F.substring(piece, -30, 30)).alias("before"),
-            F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"),
-        )
-
-    found = F.aggregate(F.split(marked, mark), nothing, step, lambda state: state["found"])
+    def located(pieces: Column, starts: Column) -> Column:
+        """Every second piece is a match."""
+
+        def match(i: Column) -> Column:
+            start = starts[i].cast("int")
+            return F.struct(
+                start.alias("start"),
+                (start + F.length(pieces[i])).alias("end"),
+                pieces[i].alias("value"),
+                F.substring(pieces[i - 1], -30, 30).alias("before"),
+            )
+
+        return F.transform(F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)), match)
+
+    def with_starts(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda piece: F.length(piece).cast("long"))
+        return bound(before_each(lengths, Column.__add__, 0), lambda starts: located(pieces, starts))
+
+    found = bound(F.split(marked, mark), with_starts)
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(_FOUND))
 
 
@@ -125,18 +129,32 @@ def candidates(text: Column) -> Column:
     strict = F.concat(*[_with_kind(_valid_matches(text, k), k) for k in FORMATS])
     loose = F.concat(*[_with_kind(matches(text, p), k) for k, p in LOOSE.items()])
     both = F.struct(strict.alias("strict"), loose.alias("loose"))
-    # One array element, so that the searches above are written once in the plan.
-    merged = F.transform(
-        F.array(both),
-        lambda b: F.concat(
-            b["strict"],
-            F.filter(
-                b["loose"],
-                lambda m: ~F.exists(b["strict"], lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
-            ),
-        ),
-    )
-    return F.coalesce(F.array_sort(merged[0]), F.array())
+    merged = bound(both, lambda b: F.concat(b["strict"], _clear_of(b["loose"], b["strict"])))
+    return F.coalesce(F.array_sort(merged), F.array())
+
+
+def _clear_of(loose: Column, strict: Column) -> Column:
+    """The loose findings that overlap no strict one.
+
+    In the order of where loose findings end and strict ones start, a loose one overlaps
+    if any strict one before it ends after its start.
+    """
+    number, nothing = F.lit(-1), F.lit(-1).cast("long")
+    starts = F.transform(strict, lambda s: F.struct(
+        s["start"].alias("at"), F.lit(1).alias("order"), s["end"].cast("long").alias("reach"), number.alias("loose")
+    ))
+    ends = F.transform(loose, lambda m, i: F.struct(
+        m["end"].alias("at"), F.lit(0).alias("order"), nothing.alias("reach"), i.alias("loose")
+    ))
+
+    def clear(events: Column) -> Column:
+        reached = before_each(F.transform(events, lambda e: e["reach"]), F.greatest, -1)
+        judged = F.zip_with(events, reached, lambda e, r: F.struct(e["loose"].alias("loose"), r.alias("reach")))
+        free = F.filter(judged, lambda j: (j["loose"] >= 0) & (j["reach"] <= loose[j["loose"]]["start"]))
+        return F.transform(free, lambda j: loose[j["loose"]])
+
+    kept = bound(F.array_sort(F.concat(starts, ends)), clear)
+    return F.when((F.size(loose) > 0) & (F.size(strict) > 0), kept).otherwise(loose)
 
 
 def votes(candidate: Column) -> dict[str, Column]:
@@ -251,17 +269,19 @@ def find_personal_data(
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        replaced = F.concat(state["text"], gap, F.lit("["), span["kind"], F.lit("]"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, replaced).otherwise(state["text"]).alias("text")
-        )
-
-    whole = F.aggregate(
-        spans, start, step, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+    def of_part(part: Column, _: Column) -> Column:
+        # The part's own stretch of the text is cut out first, so that finding a place in it is quick.
+        since = part[0]["gap"]
+        return bound(F.substring(text, since + 1, F.element_at(part, -1)["start"] - since), lambda stretch: F.array_join(
+            F.transform(part, lambda span: F.concat(
+                F.substring(stretch, span["gap"] - since + 1, span["start"] - span["gap"]), F.lit("["), span["kind"], F.lit("]")
+            )), "",
+        ))
+
+    reached = before_each(F.transform(spans, lambda span: span["end"].cast("long")), F.greatest, 0)
+    with_gap = F.zip_with(spans, reached, lambda span, end: F.struct(end.cast("int").alias("gap"), span["start"].alias("start"), span["kind"].alias("kind")))
+    first = F.filter(with_gap, lambda span: span["start"] >= span["gap"])
+    replaced = bound(first, lambda kept: F.array_join(in_parts(kept, of_part), ""))
+    end = F.array_max(F.transform(spans, lambda span: span["end"]))
+    return F.when(F.size(spans) > 0, F.concat(replaced, F.substring(text, end + 1, F.length(text)))).otherwise(text)

@@ -32,6 +32,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+_DIGIT = re.compile(r"[0-9]")
+#: A word in small letters, perhaps with a capital first, or one in capitals.
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,14 @@ class CharacterClass:
 class EntropyRule:
     """Which strings are candidates and when they count as random.
 
-    ``allowed`` are patterns of harmless strings: UUIDs, placeholders, dates
-    and words joined by punctuation.
+    ``allowed`` are patterns of harmless strings: UUIDs, placeholders, dates and
+    names with numbers.  Strings without digits are taken for words, joined by
+    punctuation or capitals, if these have at least ``word_length`` letters on average.
     """
 
     shortest: int = 20
     window: int = 20
+    word_length: float = 4.0
     classes: tuple[CharacterClass, ...] = (
         CharacterClass("0123456789abcdefABCDEF", 3.1),
         CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.75),
@@ -60,8 +65,7 @@ class EntropyRule:
         r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
         r"(?i).*(example|placeholder|changeme|xxxx|1234567).*",
         r"[0-9/_=+-]+",
-        r"[A-Za-z/_=+-]+",
-        r"([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*",
+        r"(?=.*[0-9])([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*",
     )
 
 
@@ -101,6 +105,10 @@ class SecretScanner:
     def looks_random(self, string: str) -> bool:
         if self.allowed.fullmatch(string) or self.allowed_any_case.fullmatch(string):
             return False
+        if not _DIGIT.search(string):
+            words = _WORD.findall(string)
+            if sum(map(len, words)) >= self.rule.word_length * len(words):
+                return False
         return any(
             highest_window_entropy([c for c in string if c in characters], self.rule.window) >= threshold
             for characters, threshold in self.classes
@@ -116,10 +124,14 @@ class SecretScanner:
 
     def spans(self, text: str) -> list[dict]:
         found = list(self.known_formats(text))
-        known = list(found)
+        known = sorted((a, b) for _, a, b in found)
+        passed, reach = 0, 0  # findings that start before the candidate ends, and how far they extend
         for m in self.candidate.finditer(text):
             start, end = m.span()
-            if not any(a < end and start < b for _, a, b in known) and self.looks_random(m[0]):
+            while passed < len(known) and known[passed][0] < end:
+                reach = max(reach, known[passed][1])
+                passed += 1
+            if reach <= start and self.looks_random(m[0]):
                 found.append(("entropy", start, end))
         order = {kind: i for i, kind in enumerate((*FORMATS, "entropy"))}
         found.sort(key=lambda s: (s[1], order[s[0]]))

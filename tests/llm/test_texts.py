@@ -160,5 +160,6 @@ def test_languages_combine_evidence(spark):
     found = {r.page_id: r.language for r in language_id.identify_languages(table, model).collect()}
     assert [found[i] for i in range(12)] == list(words) * 4
     assert found[90] == "de" and found[91] == "fr" and found[92] in words and len(found) == len(pages)
-    assert language_id.identify_languages(table, {}).count() == len(pages)
+    nothing = language_id.train_text_model(documents.limit(0))
+    assert language_id.identify_languages(table, nothing).count() == len(pages)
     assert language_id.identify_languages(table.limit(0), model).collect() == []
