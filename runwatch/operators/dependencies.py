@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions import RUN_FAILED, RUN_SUCCESS, seconds_between, timestamp_plus_seconds
+from runwatch.functions import RUN_FAILED, RUN_SUCCESS, count_where, seconds_between, timestamp_plus_seconds
 from runwatch.sources.tables import checkpointed
 
 _KEY = ["job_id", "business_date"]
@@ -82,3 +82,44 @@ def downstream_delay_trace(runs: DataFrame, jobs: DataFrame, dependencies: DataF
         F.coalesce(-F.col("late.negative"), F.lit(0)).cast("long").alias("delay_seconds"),
         F.col("late.job").alias("delayed_by"),
     )
+
+
+def stale_input_results(runs: DataFrame, jobs: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Successful results that were built before a job upstream had delivered that date's data.
+
+    A result is a job's last started success of a business date; a job delivers when its first success
+    of the date completes.  Per result, the direct upstream jobs that delivered after it started are
+    late, and those that only failed are missing.  A rerun from ``rerun_from`` on has all inputs; there
+    is no such time while any is missing.
+    """
+    known = jobs.select("job_id")
+    succeeded = F.col("status") == RUN_SUCCESS
+    started = F.when(succeeded, F.struct("started_at", "run_id"))
+    daily = runs.join(known, "job_id", "left_semi").groupBy(*_KEY).agg(
+        F.max(started).alias("result"),
+        F.min(F.when(succeeded, F.col("completed_at"))).alias("delivered_at"),
+        F.bool_or(F.col("status") == RUN_FAILED).alias("failed"),
+    )
+    upstream = daily.where(F.col("delivered_at").isNotNull() | F.col("failed")).select(
+        F.col("job_id").alias("upstream_job_id"), "business_date", "delivered_at"
+    )
+    edges = dependencies.where("upstream_job_id != downstream_job_id").select("upstream_job_id", "downstream_job_id").distinct()
+    inputs = edges.join(upstream, "upstream_job_id").withColumnRenamed("downstream_job_id", "job_id")
+    missing, late = F.col("delivered_at").isNull(), F.col("delivered_at") > F.col("result.started_at")
+    # An edge joins one row per job and date on both sides, so busy jobs weigh no more than others.
+    return (
+        daily.where(F.col("result").isNotNull())
+        .select(*_KEY, "result")
+        .join(inputs, _KEY)
+        .where(missing | late)
+        .groupBy(*_KEY, "result")
+        .agg(
+            count_where(late).alias("late_inputs"),
+            count_where(missing).alias("missing_inputs"),
+            F.max("delivered_at").alias("latest"),
+        )
+        .select(
+            *_KEY, "result.run_id", "result.started_at", "late_inputs", "missing_inputs",
+            F.when(F.col("missing_inputs") == 0, F.col("latest")).alias("rerun_from"),
+        )
+    )

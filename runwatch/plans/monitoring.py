@@ -16,6 +16,7 @@ from runwatch.operators import (
     runs,
     schedules,
     statistics,
+    survival,
     timeline,
 )
 from runwatch.plans.inputs import Inputs
@@ -410,6 +411,18 @@ def downstream_delay_trace(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.downstream_delay_trace(i.lean_runs, i.jobs, i.job_dependencies)
 
 
+def stale_input_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful results built before that date's upstream data was delivered."""
+    i = Inputs(spark, folder)
+    return dependencies.stale_input_results(i.lean_runs, i.jobs, i.job_dependencies)
+
+
+def sla_breach_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job, the chance that a run still going after part of its runtime limit will miss it."""
+    i = Inputs(spark, folder)
+    return survival.sla_breach_risk(i.run_log, i.jobs)
+
+
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and 30 business dates: runs that failed or breached their SLA, against a budget of 10%."""
     i = Inputs(spark, folder)
