@@ -11,10 +11,12 @@ from runwatch.operators import (
     dependencies,
     health,
     incidents,
+    planning,
     quality,
     reports,
     runs,
     schedules,
+    shifts,
     statistics,
     survival,
     timeline,
@@ -390,6 +392,11 @@ def job_runtime_regression(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.job_runtime_regression(Inputs(spark, folder).lean_runs, 7, 28, 1.5)
 
 
+def runtime_shift_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a job became lastingly slower or faster, with its median duration before and after."""
+    return shifts.runtime_shift_dates(Inputs(spark, folder).lean_runs, min_runs=20, factor=1.25)
+
+
 def approx_daily_active_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Per business date: runs and estimated active and failing jobs."""
     return statistics.approx_daily_active_jobs(Inputs(spark, folder).lean_runs)
@@ -417,6 +424,20 @@ def stale_input_results(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.stale_input_results(i.lean_runs, i.jobs, i.job_dependencies)
 
 
+def recovery_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business date, the jobs to rerun after failures, in waves that respect the dependencies."""
+    i = Inputs(spark, folder)
+    return planning.recovery_plan(i.lean_runs, i.jobs, i.job_dependencies)
+
+
+def job_schedule_alignment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """When each job could start with its inputs ready, against when it does; writes the jobs left out because of a loop."""
+    i = Inputs(spark, folder)
+    aligned, looped = planning.job_schedule_alignment(i.lean_runs, i.jobs, i.job_dependencies)
+    _write(spark, looped, "jobs_in_loops", out_dir)
+    return aligned
+
+
 def sla_breach_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Per job, the chance that a run still going after part of its runtime limit will miss it."""
     i = Inputs(spark, folder)
