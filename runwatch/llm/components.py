@@ -3,8 +3,9 @@
 Each round links every node to the smallest node among its neighbours: first the
 larger neighbours of each node, then the smaller ones.  Components become stars
 round their smallest node after a number of rounds that grows with the logarithm
-of the graph's size.  Neighbourhood minima are aggregated before they are
-joined back, so a node with very many neighbours is never gathered in one task.
+of the graph's size.  Neighbourhood minima are aggregated before the shuffle.  They are
+then joined back to the links, where one task sorts all links of a node, as pairs of
+numbers that it can spill to disk.
 """
 
 from __future__ import annotations

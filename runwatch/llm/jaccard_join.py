@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from runwatch.llm.common import numbered, stored
 from runwatch.llm.components import connected_components
 from runwatch.llm.shingles import BandKeys, set_digest, shingle_set
-from runwatch.llm.signature_tree import SignatureTree, n_common
+from runwatch.llm.signature_tree import WORDS, SignatureTree, n_common
 
-#: Shingles in a tile, on average.
+#: Shingles in a tile, on average; each set counts :data:`SET_VOLUME` more.
 TILE_VOLUME = 2_000_000
+#: A set's bitmap takes as much memory as so many shingles, however short its text.
+SET_VOLUME = WORDS
 
 
 def group_similar(
@@ -111,7 +113,7 @@ def linked_classes(
     groups = candidates.select(F.col("node").alias("id"), F.col("component").alias("group"))
     groups = groups.union(groups.select("group", "group").distinct())
     members = classes.join(groups, "id")
-    volumes = members.groupBy("group").agg(F.sum("n_shingles").alias("volume"))
+    volumes = members.groupBy("group").agg(F.sum(F.col("n_shingles") + SET_VOLUME).alias("volume"))
     small = F.col("volume") <= TILE_VOLUME
     total = volumes.where(small).agg(F.sum("volume")).first()[0] or 0
     packs = F.lit(int(total // TILE_VOLUME) + 1)

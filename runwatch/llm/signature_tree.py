@@ -21,10 +21,11 @@ STEP = 1 << 14
 class SignatureTree:
     def __init__(self, sets: list[np.ndarray], groups: np.ndarray):
         sizes = np.array([len(s) for s in sets], np.int64)
-        bitmaps = np.zeros((len(sets), WORDS * 64), bool)
-        for bitmap, tokens in zip(bitmaps, sets):
+        bits = np.zeros((len(sets), WORDS), np.uint64)
+        for row, tokens in zip(bits, sets):
+            bitmap = np.zeros(WORDS * 64, bool)
             bitmap[(tokens % np.uint64(WORDS * 64)).astype(np.int64)] = True
-        bits = np.packbits(bitmaps, axis=1).view(np.uint64)
+            row[:] = np.packbits(bitmap).view(np.uint64)
         #: Tokens of a set beyond one for each of its bits; as many more than common bits may be shared.
         excess = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, sizes, sizes, excess, groups, groups)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -110,3 +112,12 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert {i: r.component_id for i, r in found.items()} == expected
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in link for link in links) for i in expected}
     assert embedding_dedup.link_near_duplicates(table.limit(0)).collect() == []
+
+
+def test_tree_over_many_short_texts_stays_small():
+    sets = [np.array([i, i + 1], np.uint64) for i in range(40_000)]
+    tracemalloc.start()
+    SignatureTree(sets, np.zeros(len(sets), np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_500 * len(sets)
