@@ -9,6 +9,8 @@ from runwatch.sources import work_folder
 
 #: One located finding; offsets count code points, the end is exclusive.
 SPANS = "array<struct<kind:string,start:int,end:int>>"
+#: At most so many groups are joined by broadcast because they are large.
+HOT_GROUPS = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +32,23 @@ def numbered(df: DataFrame, purpose: str) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` joined to the values of their groups, where any group may hold a large part of all rows.
+
+    ``groups`` has one row per key and the number of its ``rows`` as ``n_rows``, which the
+    result leaves out; ``total`` is at least their sum.  Fewer than :data:`HOT_GROUPS` groups
+    can hold more than one part in so many of all rows.  These are broadcast, and
+    their rows stay where they are; only the rows of the others are shuffled.  Rows without a
+    group are dropped.
+    """
+    hot = F.col("n_rows") > total / HOT_GROUPS
+    values = [c for c in groups.columns if c not in (*keys, "n_rows")]
+    marked = rows.join(F.broadcast(groups.where(hot).drop("n_rows").withColumn("_hot", F.lit(True))), keys, "left")
+    columns = [*rows.columns, *values]
+    spread = marked.where("_hot IS NULL").select(*rows.columns).join(groups.where(~hot), keys)
+    return marked.where("_hot").select(*columns).union(spread.select(*columns))
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id, written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.common import stored
+from runwatch.llm.common import join_groups, stored
 from runwatch.llm.components import connected_components
 
 #: Vectors in a tile, on average.
@@ -76,10 +76,12 @@ def link_near_duplicates(
         "digest",
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
+        F.col("copies").alias("n_rows"),
     )
-    return vectors.join(grouped, ["label", "digest"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
+    alone = vectors.where("label IS NULL OR digest IS NULL").select("vec_id", F.lit(0).cast("long"), "vec_id")
+    usable = usable.select("vec_id", "label", "digest")
+    found = join_groups(usable, stored(grouped, "embedding_groups"), ["label", "digest"], vectors.count())
+    return found.select("vec_id", "n_links", "component_id").union(alone)
 
 
 def unit(vector: list[float | None] | None) -> np.ndarray | None:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.common import numbered, stored
+from runwatch.llm.common import join_groups, numbered, stored
 from runwatch.llm.components import connected_components
 from runwatch.llm.shingles import BandKeys, set_digest, shingle_set
 from runwatch.llm.signature_tree import WORDS, SignatureTree, n_common
@@ -62,19 +62,22 @@ def group_rows(texts: DataFrame, words: int, percent: int) -> DataFrame:
             F.min("doc_id").alias("smallest"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("keys").alias("keys"),
+            F.count("*").alias("copies"),
         ),
         "shingle_classes",
     )
     candidates = connected_components(classes_sharing_keys(classes), "jaccard_candidates")
     links = linked_classes(texts.select("_row", "text"), classes.select("id", "n_shingles"), candidates, words, percent)
     components = connected_components(links, "jaccard_links").toDF("id", "component")
-    grouped = classes.select("id", "digest", "smallest").join(components, "id", "left")
+    grouped = classes.select("id", "digest", "smallest", "copies").join(components, "id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "id"))
-    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    grouped = grouped.join(names, "component").select("digest", "component_id")
-    return sets.join(grouped, "digest", "left").select(
-        "_row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n_rows"))
+    named = join_groups(grouped, names, ["component"], classes.count())
+    named = stored(named.select("digest", "component_id", F.col("copies").alias("n_rows")), "jaccard_groups")
+    columns = ["_row", "doc_id", "n_shingles", "component_id"]
+    alone = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    found = join_groups(sets.where("n_shingles > 0"), named, ["digest"], sets.count())
+    return found.select(*columns).union(alone.select(*columns))
 
 
 def _describe(words: int, percent: int):
@@ -101,9 +104,9 @@ def _describe(words: int, percent: int):
 def classes_sharing_keys(classes: DataFrame) -> DataFrame:
     """Edges from each class to the smallest class with which it shares a key."""
     keys = classes.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
-    shared = shared.where("smallest < largest").drop("largest")
-    return keys.join(shared, "key").where("id > smallest").select("id", "smallest").distinct()
+    shared = keys.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    total = classes.agg(F.sum(F.size("keys"))).first()[0] or 0
+    return join_groups(keys, shared, ["key"], total).where("id > smallest").select("id", "smallest").distinct()
 
 
 def linked_classes(
@@ -113,7 +116,9 @@ def linked_classes(
     groups = candidates.select(F.col("node").alias("id"), F.col("component").alias("group"))
     groups = groups.union(groups.select("group", "group").distinct())
     members = classes.join(groups, "id")
-    volumes = members.groupBy("group").agg(F.sum(F.col("n_shingles") + SET_VOLUME).alias("volume"))
+    volumes = members.groupBy("group").agg(
+        F.sum(F.col("n_shingles") + SET_VOLUME).alias("volume"), F.count("*").alias("n_rows")
+    )
     small = F.col("volume") <= TILE_VOLUME
     total = volumes.where(small).agg(F.sum("volume")).first()[0] or 0
     packs = F.lit(int(total // TILE_VOLUME) + 1)
@@ -122,9 +127,10 @@ def linked_classes(
         F.when(small, F.pmod(F.xxhash64("group"), packs)).otherwise(F.col("group")).alias("pack"),
         F.when(small, 1).otherwise(F.ceil(F.col("volume") / TILE_VOLUME)).alias("n_tiles"),
         small.alias("packed"),
+        "n_rows",
     )
     tiles = stored(
-        members.join(volumes, "group")
+        join_groups(members, volumes, ["group"], classes.count())
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
         .join(texts.withColumnRenamed("_row", "id"), "id"),
         "jaccard_tiles",

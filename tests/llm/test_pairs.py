@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from runwatch.llm import embedding_dedup, jaccard_join
+from runwatch.llm import common, embedding_dedup, jaccard_join
 from runwatch.llm.components import connected_components
 from runwatch.llm.shingles import shingle_set
 from runwatch.llm.signature_tree import SignatureTree, n_common
@@ -31,7 +31,21 @@ def shingles(text, words):
     return {tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("hot_groups", [1, 4, 1000])
+def test_rows_meet_their_groups_however_large(spark, monkeypatch, hot_groups):
+    monkeypatch.setattr(common, "HOT_GROUPS", hot_groups)
+    keys = ["a"] * 50 + ["b"] * 9 + ["c", None, "unknown"]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row long, key string")
+    groups = spark.createDataFrame([("a", 50, None), ("b", 9, 2), ("c", 1, 3)], "key string, n_rows long, value int")
+    found = common.join_groups(rows, groups, ["key"], len(keys))
+    assert found.columns == ["row", "key", "value"]
+    values = {"a": None, "b": 2, "c": 3}
+    assert sorted(map(tuple, found.collect())) == [(i, k, values[k]) for i, k in enumerate(keys) if k in values]
+
+
+@pytest.mark.parametrize("hot_groups", [3, 1000])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, hot_groups):
+    monkeypatch.setattr(common, "HOT_GROUPS", hot_groups)
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (301, 300)]
     found = connected_components(spark.createDataFrame([*edges, (None, 5)], "a long, b long"), "test").collect()
     expected = smallest_reachable({n for e in edges for n in e}, edges)
@@ -56,6 +70,7 @@ def made_up_documents():
 def test_similar_documents_match_brute_force(spark, monkeypatch, words, percent, volume):
     if volume:  # tiles so small that groups need several
         monkeypatch.setattr(jaccard_join, "TILE_VOLUME", volume)
+        monkeypatch.setattr(common, "HOT_GROUPS", 10)
     texts = dict(enumerate(made_up_documents()))
     sets = {i: shingles(t, words) for i, t in texts.items()}
     links = [
