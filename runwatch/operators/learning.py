@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions import RUN_FAILED, count_where
 from runwatch.operators.sequence import with_running
+from runwatch.sources.tables import stored
 
 # ---- message signatures -------------------------------------------------------------
 
@@ -121,11 +122,12 @@ def error_code_classifier(
     message (compared exactly).  The model trains on the labelled runs whose
     ``run_id`` sorts in the lowest ``train_fraction``; accuracy is measured on
     the rest.  Runs are counted along ``run_id`` within ids that begin alike, so no
-    single task sorts all runs.
+    single task sorts all runs.  The failed runs are stored first, since training and scoring pass over them repeatedly.
     """
     failed = runs.where((F.col("status") == RUN_FAILED) & F.col("error_message").isNotNull()).select(
         "run_id", "error_code", "error_message"
     )
+    failed = stored(failed, "failed_runs")
     counts = failed.where(F.col("error_code").isNotNull()).groupBy("error_code").agg(F.count(F.lit(1)).alias("n"))
     label_codes = counts.where(F.col("n") >= min_label_runs).select("error_code")
     labelled = failed.join(label_codes, "error_code", "left_semi")
@@ -226,9 +228,11 @@ def run_failure_risk_model(runs: DataFrame, jobs: DataFrame, holdout_fraction: f
 
     The model learns from earlier runs and is evaluated on the latest
     ``holdout_fraction`` of run start times.  Each job's next run is described
-    by its full history (all runs, all failures, the last outcome).
+    by its full history (all runs, all failures, the last outcome).  Runs and features are
+    stored first, since training and scoring pass over them repeatedly.
     """
-    feats = run_history_features(runs, jobs)
+    runs = stored(runs.select("run_id", "job_id", "started_at", "status"), "run_outcomes")
+    feats = stored(run_history_features(runs, jobs), "run_features")
     cut = feats.agg(F.percentile_approx(F.unix_micros("started_at"), 1 - holdout_fraction, 10_000)).first()[0]
     train = feats.where(F.unix_micros("started_at") < cut)
     test = feats.where(F.unix_micros("started_at") >= cut)
