@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -125,3 +126,14 @@ def test_catalog_history_merged_in_parts_equals_whole(spark, scratch, data_root)
     assert sorted(merged.collect()) == sorted(whole.select(*catalog.HISTORY_COLUMNS).collect())
     per_job = merged.groupBy("job_id").agg(F.sum(F.col("is_current").cast("int")).alias("current"))
     assert per_job.where(F.col("current") != 1).count() == 0
+
+
+def test_a_merged_batch_is_recorded_without_a_spark_job(spark, scratch):
+    store = incremental.catalog_store(spark, f"{scratch}/store")
+    assert incremental.merge_catalog_revisions(store, b.golden_catalog(spark), "b1")
+    record = store._batch_record("b1")
+    # A job would have left part files.
+    assert [name for name in os.listdir(record) if not name.startswith(".")] == ["_SUCCESS"]
+    assert not incremental.merge_catalog_revisions(incremental.catalog_store(spark, store.path), b.golden_catalog(spark), "b1")
+    assert incremental.merge_catalog_revisions(store, b.golden_catalog(spark).limit(0), "empty")
+    assert incremental.published_jobs(store).count() == 4
