@@ -137,3 +137,11 @@ def test_a_merged_batch_is_recorded_without_a_spark_job(spark, scratch):
     assert not incremental.merge_catalog_revisions(incremental.catalog_store(spark, store.path), b.golden_catalog(spark), "b1")
     assert incremental.merge_catalog_revisions(store, b.golden_catalog(spark).limit(0), "empty")
     assert incremental.published_jobs(store).count() == 4
+
+
+def test_rows_gathered_before_are_stored_without_another_shuffle(spark, scratch):
+    df = spark.range(0, 40, 1, 2).selectExpr("id", "id % 2 AS part")
+    overwrite_table(df, f"{scratch}/t", ["part"], gathered=True)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == list(range(40))
+    # Each of the two tasks wrote its own file; a shuffle would have joined them.
+    assert len(glob.glob(f"{scratch}/t/part=0/*.parquet")) == 2
