@@ -2,10 +2,10 @@
 
 Extracted and loaded rows arrive as one stream, tagged by their origin, so that both move
 one clock: the newest instant of either.  An outage of all loads therefore does not hold up
-the alerts.  Per run and booking, the stream keeps the extracted row, or a load that came
-before it, with a timer for the instant at which the limit passes.  A delivery or an alert
-ends the wait, so the state covers no more than the rows of the last ``limit``.  State, timers and
-delivered alerts are saved with the stream's progress: a restart neither loses nor repeats an alert.
+the alerts.  Each micro-batch joins extracted rows with loads and carries on to the next one what may
+still find its match: extracted rows whose limit hasn't passed, and the loads of the last ``limit``.
+These rows, the clock and the delivered alerts are saved per micro-batch: a restart neither loses nor
+repeats an alert.
 
 Rows must arrive in the order of their instants: those older than the newest one of the
 micro-batch before are dropped.  Rows without a run or booking are left out.
@@ -13,18 +13,15 @@ micro-batch before are dropped.  Rows without a run or booking are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from runwatch import schemas
-from runwatch.streaming.overdue import start_alert_stream
+from runwatch.streaming.epochs import read_epoch, read_epochs, write_epoch
 
-_STATE = "extracted BIGINT, provider_id BIGINT, source_system STRING, loaded BIGINT"
-_OUTPUT = "run_id STRING, booking_id BIGINT, provider_id BIGINT, source_system STRING, extracted BIGINT"
+_ROW = "run_id STRING, booking_id BIGINT, provider_id BIGINT, source_system STRING, at BIGINT, is_extract BOOLEAN"
+_KEY = ["run_id", "booking_id"]
 ALERT_SCHEMA = (
     "run_id STRING, booking_id BIGINT, provider_id BIGINT, source_system STRING, extracted_at TIMESTAMP, alert_at TIMESTAMP"
 )
@@ -41,80 +38,57 @@ def read_delivery_streams(spark: SparkSession, loads_source: str, extract_source
     return extracted.unionByName(loaded, allowMissingColumns=True)
 
 
-class AwaitedBookings(StatefulProcessor):
-    """Waits for the load of an extracted row; times are microseconds."""
-
-    def __init__(self, limit: int):
-        self.limit = limit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.awaited = handle.getValueState("awaited", _STATE)
-
-    def _expiry(self, at: int) -> int:
-        """The millisecond at which a wait that began ``at`` is over."""
-        return -(-(at + self.limit) // 1000)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.awaited.get()
-        extracted, loads = None, []
-        if known is not None:
-            extracted = tuple(known[:3]) if known[0] is not None else None
-            loads = [known[3]] if known[3] is not None else []
-        waiting = extracted is not None
-        for row in rows:
-            if not row.is_extract:
-                loads.append(row.at)
-            elif extracted is None or row.at < extracted[0]:
-                extracted = (row.at, row.provider_id, row.source_system)
-        if extracted is None:
-            # The load came first.  Only the newest one can still be close enough to the extraction.
-            self.awaited.update((None, None, None, max(loads)))
-            self.handle.registerTimer(self._expiry(max(loads)))
-        elif any(abs(at - extracted[0]) <= self.limit for at in loads):
-            self.awaited.clear()
-        elif not waiting:
-            self.awaited.update((*extracted, None))
-            self.handle.registerTimer(self._expiry(extracted[0]))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        known = self.awaited.get()
-        since = None if known is None else known[3] if known[0] is None else known[0]
-        if since is not None and self._expiry(since) == expiredTimerInfo.getExpiryTimeInMs():
-            self.awaited.clear()
-            if known[0] is not None:
-                yield Row(run_id=key[0], booking_id=key[1], provider_id=known[1], source_system=known[2], extracted=known[0])
-
-
-def undelivered_booking_alerts(rows: DataFrame, limit_minutes: int = 60) -> DataFrame:
-    """The stream of alerts, one per extracted row without a load at most ``limit_minutes`` before or after it.
-
-    ``rows`` comes from :func:`read_delivery_streams`.  An alert is due when the limit has passed on the
-    stream's clock; later loads change nothing.
-    """
-    limit = limit_minutes * 60_000_000
-    # One millisecond keeps rows that share the newest instant of the micro-batch before.
-    clock = (F.col("at") + F.expr("INTERVAL 1 MILLISECOND")).alias("clock")
-    keyed = rows.where("run_id IS NOT NULL AND booking_id IS NOT NULL").select(
-        "run_id", "booking_id", "provider_id", "source_system", "is_extract", F.unix_micros("at").alias("at"), clock
-    )
-    processor = AwaitedBookings(limit)
-    watched = keyed.withWatermark("clock", "1 millisecond").groupBy("run_id", "booking_id")
-    alerts = watched.transformWithState(processor, _OUTPUT, "Append", "EventTime")
-    return alerts.select(
-        "run_id", "booking_id", "provider_id", "source_system",
-        F.timestamp_micros("extracted").alias("extracted_at"), F.timestamp_micros(F.col("extracted") + limit).alias("alert_at"),
-    )
+def undelivered_bookings(rows: DataFrame, limit: int) -> DataFrame:
+    """The extracted rows without a load at most ``limit`` microseconds before or after them, one per run and booking."""
+    first = F.min(F.struct("at", "provider_id", "source_system")).alias("first")
+    extracted = rows.where("is_extract").groupBy(*_KEY).agg(first).select(*_KEY, "first.*").alias("e")
+    loaded = rows.where("NOT is_extract").select(*_KEY, "at").alias("l")
+    in_time = F.abs(F.col("l.at") - F.col("e.at")) <= limit
+    same = [F.col(f"e.{name}") == F.col(f"l.{name}") for name in _KEY]
+    return extracted.join(loaded, [*same, in_time], "left_anti").withColumn("is_extract", F.lit(True))
 
 
 def start_undelivered_booking_stream(
     rows: DataFrame, path: str, checkpoint: str, limit_minutes: int = 60, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the stream that adds alerts to the table at ``path``, each exactly once."""
-    return start_alert_stream(undelivered_booking_alerts(rows, limit_minutes), path, checkpoint, trigger)
+    """Start the stream that adds alerts to the table at ``path``, each exactly once.
+
+    ``rows`` comes from :func:`read_delivery_streams`.  An extracted row is alerted once ``limit_minutes`` have
+    passed on the stream's clock without a load at most that long before or after it; later loads change nothing.
+    """
+    spark = rows.sparkSession
+    limit = limit_minutes * 60_000_000
+    awaited = f"{checkpoint}/awaited_bookings"
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        known = read_epoch(spark, awaited, epoch_id - 1, f"{_ROW}, overdue BOOLEAN").where("NOT overdue").drop("overdue")
+        arrived = batch.withColumn("at", F.unix_micros("at"))
+        # The newest instant is kept as a row without a key.
+        before = known.agg(F.max("at")).first()[0]
+        newest = arrived.agg(F.max("at")).first()[0]
+        clock = max((at for at in (before, newest) if at is not None), default=None)
+        if before is not None:
+            arrived = arrived.where(F.col("at") >= before)
+        keyed = known.unionByName(arrived).where("run_id IS NOT NULL AND booking_id IS NOT NULL")
+        passed = F.col("at") + limit
+        waiting = undelivered_bookings(keyed, limit).withColumn("overdue", passed <= F.lit(clock))
+        loads = keyed.where("NOT is_extract").where(passed >= F.lit(clock)).withColumn("overdue", F.lit(False))
+        mark = spark.range(1).select(F.lit(clock).cast("long").alias("at"), F.lit(False).alias("overdue"))
+        write_epoch(waiting.unionByName(loads).unionByName(mark, allowMissingColumns=True), awaited, epoch_id)
+        overdue = read_epoch(spark, awaited, epoch_id, f"{_ROW}, overdue BOOLEAN").where("overdue")
+        write_epoch(
+            overdue.select(
+                *_KEY, "provider_id", "source_system",
+                F.timestamp_micros("at").alias("extracted_at"), F.timestamp_micros(passed).alias("alert_at"),
+            ),
+            path,
+            epoch_id,
+        )
+
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_undelivered_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts delivered so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+    return read_epochs(spark, path, ALERT_SCHEMA)

@@ -42,3 +42,11 @@ def test_each_undelivered_booking_is_alerted_once_across_restarts(spark, scratch
     assert seen == [[], [2, 4, 5], [2, 4, 5, 8], [2, 4, 5, 8, 10], [2, 4, 5, 8, 10]]
     alerts = {r.booking_id: r for r in undelivered.read_undelivered_alerts(spark, f"{scratch}/alerts").collect()}
     assert alerts[5] == ("r1", 5, 7, "direct-web", _at("10:00:00"), _at("11:00:00"))
+
+
+def test_rows_without_a_booking_move_the_clock(spark, scratch):
+    spark.createDataFrame([_extract(1, "10:00:00")], schemas.BOOKING_EXTRACT).write.parquet(f"{scratch}/extract")
+    spark.createDataFrame([_load(None, "11:00:00")], schemas.BOOKING_LOADS).write.parquet(f"{scratch}/loads")
+    rows = undelivered.read_delivery_streams(spark, f"{scratch}/loads", f"{scratch}/extract")
+    undelivered.start_undelivered_booking_stream(rows, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.booking_id for r in undelivered.read_undelivered_alerts(spark, f"{scratch}/alerts").collect()] == [1]
