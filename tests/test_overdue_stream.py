@@ -47,3 +47,15 @@ def test_each_overdue_run_is_alerted_once_across_restarts(spark, scratch):
     assert seen[2] == seen[3] == ["hung", "last", "late", "logged_late"]
     at = {r.run_id: r.alert_at for r in overdue.read_overdue_alerts(spark, f"{scratch}/alerts").collect()}
     assert at["hung"] == b.ts("2024-01-02 01:20:00") and at["logged_late"] == b.ts("2024-01-02 02:00:00")
+
+
+def test_a_report_that_arrives_late_still_opens_its_run(spark, scratch):
+    jobs = catalog.job_catalog_load(b.golden_catalog(spark))
+    for rows in ([_report("newest", "job_a", "SUCCESS", "02:00:00")], [_report("late", "job_a", "RUNNING", "01:00:01")]):
+        b.run_log(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/incoming")
+        reports = read_run_report_stream(spark, f"{scratch}/incoming")
+        overdue.start_overdue_run_stream(reports, jobs, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+    b.run_log(spark, [_report("later", "job_a", "SUCCESS", "03:00:00")]).write.mode("append").parquet(f"{scratch}/incoming")
+    reports = read_run_report_stream(spark, f"{scratch}/incoming")
+    overdue.start_overdue_run_stream(reports, jobs, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.run_id for r in overdue.read_overdue_alerts(spark, f"{scratch}/alerts").collect()] == ["late"]
