@@ -145,3 +145,27 @@ def test_rows_gathered_before_are_stored_without_another_shuffle(spark, scratch)
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == list(range(40))
     # Each of the two tasks wrote its own file; a shuffle would have joined them.
     assert len(glob.glob(f"{scratch}/t/part=0/*.parquet")) == 2
+
+
+def test_run_store_that_folds_batches_together_is_current_after_each_of_them(spark, scratch):
+    def report(run_id, day, status, logged):
+        return {"job_id": "job_a", "run_id": run_id, "business_date": b.d(f"2024-01-0{day}"), "status": status,
+                "started_at": b.ts("2024-01-01 01:00:00"), "logged_at": b.ts(f"2024-01-0{logged} 00:00:00")}
+
+    batches = [
+        [report("r1", 1, "FAILED", 2), report("r2", 1, "FAILED", 2)],
+        [report("r1", 3, "SUCCESS", 3), report("r2", 1, "SUCCESS", 2)],
+        [report("r3", 1, "FAILED", 4)],
+        [report("r3", 2, "SUCCESS", 5), report("r1", 1, "FAILED", 2)],
+    ]
+    at_once = incremental.run_report_store(spark, f"{scratch}/at_once")
+    for n, rows in enumerate(batches):
+        # A new store object for each batch, as after a restart.
+        together = incremental.run_report_store(spark, f"{scratch}/together", fold_every=3)
+        for store in (at_once, together):
+            assert incremental.merge_run_reports(store, b.run_log(spark, rows), f"b{n}")
+            assert not incremental.merge_run_reports(store, b.run_log(spark, rows), f"b{n}")
+        assert sorted(together.read().collect()) == sorted(at_once.read().collect())
+        keys = b.run_log(spark, batches[0][:1])
+        assert sorted(together.rows_of(keys).collect()) == sorted(at_once.rows_of(keys).collect())
+    assert {r.run_id: r.status for r in together.read().collect()} == {"r1": "SUCCESS", "r2": "FAILED", "r3": "SUCCESS"}
