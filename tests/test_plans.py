@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from runwatch.operators.runs import run_log_ingest
 from runwatch.plans import monitoring
+from runwatch.plans.inputs import Inputs
 from runwatch.sources import overwrite_table, read_stored_table
 
 
@@ -53,3 +55,9 @@ def test_status_filter_reaches_stored_scan(spark, data_root, scratch):
     text = plan_text(stored.where((F.col("status") == "FAILED") & (F.col("business_date") >= "2026-03-01")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,FAILED)]" in text
     assert "PartitionFilters: [isnotnull(business_date" in text
+
+
+def test_run_reports_are_sorted_only_after_their_shuffle(spark, data_root):
+    reports = Inputs(spark, f"{data_root}/sf0.001").run_log
+    tree = plan_text(run_log_ingest(reports)).split("\n\n")[0]
+    assert "Exchange" in tree and "Sort" not in tree.rsplit("Exchange", 1)[1]
