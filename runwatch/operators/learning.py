@@ -169,14 +169,19 @@ _CATEGORIES = ("criticality", "domain", "owner_team")
 def run_history_features(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per catalogued run: the job's history before it (runs, failures, previous outcome) and attributes.
 
-    All three come from running totals along (started_at, run_id), kept per job and day.
+    All three come from running totals along (started_at, run_id), kept per job and week.
     """
     failed = F.col("status") == RUN_FAILED
-    narrow = runs.select("run_id", "job_id", "started_at", failed.cast("double").alias("label"))
+    # Neither the job nor the week can be NULL, which spares ``with_running`` a shuffle of all runs.
+    job = F.coalesce("job_id", F.lit("")).alias("job_id")
+    narrow = runs.where(F.col("job_id").isNotNull()).select(
+        "run_id", job, "started_at", failed.cast("double").alias("label")
+    )
+    week = F.floor(F.unix_micros("started_at") / (7 * 86_400_000_000))
     history = with_running(
         narrow,
         ["job_id"],
-        F.to_date("started_at"),
+        F.coalesce(week, F.lit(-(1 << 62))),
         ["started_at", "run_id"],
         sums={"prior_runs": F.lit(True), "prior_failures": F.col("label")},
         latest={"prev_failed": F.col("label")},
@@ -239,12 +244,11 @@ def run_failure_risk_model(runs: DataFrame, jobs: DataFrame, holdout_fraction: f
     model = _risk_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
 
-    failed = F.col("status") == RUN_FAILED
-    per_job = runs.groupBy("job_id").agg(
+    # A job's last run is the one with the most runs before it.
+    per_job = feats.groupBy("job_id").agg(
         F.count(F.lit(1)).cast("double").alias("prior_runs"),
-        count_where(failed).cast("double").alias("prior_failures"),
-        F.max_by(failed.cast("double"), F.struct("started_at", "run_id")).alias("prev_failed"),
-        F.max("started_at").alias("last_started_at"),
+        count_where(F.col("label") == 1.0).cast("double").alias("prior_failures"),
+        F.max_by("label", "prior_runs").alias("prev_failed"),
     )
     upcoming = _with_rates(per_job).join(jobs.select("job_id", "job_name", "sla_minutes", *_CATEGORIES), "job_id")
     scored = model.transform(upcoming).select(

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from runwatch import schemas
-from runwatch.operators import timeline
+from runwatch.operators import learning, timeline
 from runwatch.operators.sequence import with_running
 
 
@@ -128,3 +128,27 @@ def test_running_figures_hold_for_any_slots(spark):
             assert got[i] == (len(before), len(flagged), flagged[-1] if flagged else None)
 
     check()
+
+
+def test_run_history_matches_brute_force_without_moving_runs_twice(spark):
+    # The made-up runs are stretched over three weeks.
+    start = 1_704_067_200
+    stretched = F.timestamp_seconds(start + (F.unix_timestamp("started_at") - start) * 10)
+    df = _made_up_runs(spark).withColumn("started_at", stretched)
+    jobs = df.select("job_id").distinct().selectExpr(
+        "job_id", "10L AS sla_minutes", "'high' AS criticality", "'d' AS domain", "'o' AS owner_team"
+    )
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = learning.run_history_features(df, jobs)
+        assert "hashpartitioning(coalesce(" not in history._jdf.queryExecution().executedPlan().toString()
+        got = {r.run_id: (r.prior_runs, r.prior_failures, r.prev_failed) for r in history.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    expected, earlier = {}, {}
+    for r in sorted(df.collect(), key=lambda r: (r.started_at, r.run_id)):
+        before = earlier.setdefault(r.job_id, [])
+        expected[r.run_id] = (len(before), sum(before), before[-1] if before else 0)
+        before.append(r.status == "FAILED")
+    assert got == expected
