hourly_failure_rate_stream: look up a micro-batch's dates once

Symptom: Each micro-batch of run reports searched the run store's key index twice for the dates it changes, and shuffled its run keys for each search.
Evidence: For 1.48 million reports in three deliveries, the job read 14,848,276 rows, shuffled 571 MB and planned 57 exchanges; from the second delivery on, the whole index was scanned twice each time.
Fix: The changed dates are looked up once and handed to the merge. They are no longer saved in a file of their own, since the index keeps every date that a run was ever reported for, also when a micro-batch is replayed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1202 -> 767 s, shuffle 5.76 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 26.15 -> 13.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4933 -> 3628 s, shuffle 34.77 -> 30.48 GB, spill 0.00 -> 0.00 GB, read 155.76 -> 78.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1218 -> 1031 s, shuffle 5.75 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 25.36 -> 12.87 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,8 +12,9 @@ dates the micro-batch touched:
 * incident patterns and hourly failure rates keep per-date partial aggregates,
   replaced the same way, and are summed on read.
 
-The dates that a micro-batch touches are saved before it is merged, so a replay
-after a crash still renews the date that a run has moved away from.
+The dates that a micro-batch touches are looked up once, for the merge and for the
+derived tables.  The store's index keeps every date that a run was ever reported for,
+so a replay after a crash still renews the date that a run has moved away from.
 
 Alerts (SLA breaches, critical failures) are appended at most once per run:
 each micro-batch keeps its earliest qualifying report per run and drops runs
@@ -22,6 +23,9 @@ already present in the alert table, whatever their business date.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,17 +67,10 @@ def _touched_runs(store: LatestRowStore, dates: DataFrame) -> DataFrame:
     return incremental.published_runs_of(store, dates)
 
 
-def _touched_dates(spark: SparkSession, store: LatestRowStore, batch: DataFrame, path: str) -> DataFrame:
-    """Business dates a micro-batch changes: its own, plus the stored dates of runs it moves elsewhere.
-
-    They are saved at ``path`` while the store still holds the old dates.  A
-    micro-batch that is replayed after its merge finds them there.
-    """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        previous = store.partitions_of(runs.keyed_reports(batch).where(F.col("run_id").isNotNull()))
-        days = batch.select("business_date").union(previous).distinct()
-        days.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema("business_date DATE").parquet(path)
+def _touched_dates(store: LatestRowStore, batch: DataFrame) -> list[dt.date | None]:
+    """Business dates a micro-batch changes: its own, plus the stored dates of runs it moves elsewhere."""
+    previous = store.partitions_of(runs.keyed_reports(batch).where(F.col("run_id").isNotNull()))
+    return [row[0] for row in batch.select("business_date").union(previous).distinct().collect()]
 
 
 class RunStreamTables:
@@ -82,7 +79,6 @@ class RunStreamTables:
     def __init__(self, base: str):
         self.base = base.rstrip("/")
         self.store = f"{self.base}/run_store"
-        self.touched_dates = f"{self.base}/touched_dates"
         self.quarantine = f"{self.base}/quarantine"
         self.mart = f"{self.base}/mart_daily_job_health"
         self.pattern_parts = f"{self.base}/incident_pattern_parts"
@@ -135,12 +131,13 @@ def start_run_log_stream(
         if "critical_alerts" in maintain:
             _append_alerts(spark, _critical_candidates(batch, jobs), tables.critical_alerts, CRITICAL_SCHEMA)
         derived = {"mart", "incident_patterns", "hourly"} & set(maintain)
-        if derived:
-            dates = _touched_dates(spark, store, batch, f"{tables.touched_dates}/{batch_id}")
-        incremental.merge_run_reports(store, batch, batch_id)
+        days = _touched_dates(store, batch) if derived else None
+        incremental.merge_run_reports(store, batch, batch_id, days)
         if "quarantine" in maintain:
             _quarantine_batch(batch, store, epoch_id, tables.quarantine)
         if derived:
+            # As an Arrow table, the dates need no Python workers.
+            dates = spark.createDataFrame(pa.table({"business_date": pa.array(days, pa.date32())}))
             # The touched dates' published runs feed up to three tables; keep them for this micro-batch.
             touched = _touched_runs(store, dates).persist()
             if "mart" in maintain:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.operators import catalog, health, incidents, runs
 from runwatch.plans import incremental
+from runwatch.sources.upsert import LatestRowStore
 from runwatch.streaming import loads as load_stream
 from runwatch.streaming import runs as stream
 from tests import builders as b
@@ -104,6 +107,58 @@ def test_restart_replays_nothing_twice(spark, scratch):
     assert dt.date(2024, 1, 4) in {r.business_date for r in alerts.collect()}
 
 
+def _moved_run_reports(spark):
+    # Made-up reports: a run that a later report moves to another date, one without a date, one without a key.
+    at = b.ts("2024-01-02 09:00:00")
+    run = {"run_id": "moved", "job_id": "job_a", "business_date": b.d("2024-01-02"), "started_at": at,
+           "status": "FAILED", "error_code": "SRC_TIMEOUT", "duration_seconds": 10, "rows_read": 1, "rows_written": 1,
+           "logged_at": at}
+    undated = run | {"run_id": "undated", "business_date": None}
+    unkeyed = run | {"run_id": None, "job_id": None, "business_date": b.d("2024-01-03")}
+    later = run | {"business_date": b.d("2024-01-05"), "logged_at": b.ts("2024-01-06 09:00:00")}
+    return b.run_log(spark, [run, undated, unkeyed]), b.run_log(spark, [later])
+
+
+def _run_stream(spark, scratch, reports=None, maintain=("hourly",), jobs=None):
+    if reports is not None:
+        reports.write.mode("append").parquet(f"{scratch}/incoming")
+    tables = stream.RunStreamTables(f"{scratch}/tables")
+    stream.start_run_log_stream(
+        stream.read_run_report_stream(spark, f"{scratch}/incoming"), tables, f"{scratch}/checkpoint", jobs=jobs, maintain=maintain
+    ).awaitTermination()
+    return tables
+
+
+def test_touched_dates_are_looked_up_once_for_a_micro_batch(spark, scratch, monkeypatch):
+    lookups = []
+    found = LatestRowStore._folded_partitions_of
+    monkeypatch.setattr(
+        LatestRowStore, "_folded_partitions_of", lambda store, keys: lookups.append(1) or found(store, keys)
+    )
+    for n, reports in enumerate(_moved_run_reports(spark), 1):
+        tables = _run_stream(spark, scratch, reports)
+        assert len(lookups) == n
+        # A run without a business date has no place in the tables kept per date.
+        assert [(r.runs, r.failed_runs) for r in stream.read_stream_hourly(spark, tables).collect()] == [(1, 1)]
+    stored = incremental.run_report_store(spark, tables.store).read().collect()
+    assert sorted((r.run_id, str(r.business_date)) for r in stored) == [("moved", "2024-01-05"), ("undated", "None")]
+
+
+def test_replay_after_the_merge_renews_the_date_that_a_run_left(spark, scratch, monkeypatch):
+    first, later = _moved_run_reports(spark)
+    _run_stream(spark, scratch, first)
+
+    def stopped(*_):
+        raise RuntimeError("stopped between the merge and the derived tables")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream, "_overwrite_dates", stopped)
+        with pytest.raises(StreamingQueryException):
+            _run_stream(spark, scratch, later)
+    tables = _run_stream(spark, scratch)
+    assert [r.runs for r in stream.read_stream_hourly(spark, tables).collect()] == [1]
+
+
 def test_load_verdicts_wait_for_the_runs_completion(spark, scratch):
     at = b.ts("2024-01-02 10:00:00")
 
