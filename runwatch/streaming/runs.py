incident_pattern_stream: read only the changed dates of the run store

Symptom: After each micro-batch, the tables kept per business date were renewed from a scan of the whole run store, so each micro-batch cost more as history grew.
Evidence: For 1.48 million reports in three deliveries, the job read 14,976,914 rows, shuffled 593 MB and planned 61 exchanges; the last two renewals scanned 1,155,764 and 1,393,846 stored runs, all there were.
Fix: The changed dates are known before the scan and now filter it, instead of a join after it, so other date partitions are not opened.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1457 -> 1045 s, shuffle 5.99 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 25.99 -> 13.10 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5735 -> 4049 s, shuffle 36.16 -> 31.56 GB, spill 0.00 -> 0.00 GB, read 155.79 -> 78.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1395 -> 1007 s, shuffle 5.95 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 25.37 -> 12.92 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -62,11 +62,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _touched_runs(store: LatestRowStore, dates: DataFrame) -> DataFrame:
-    """Published runs of the touched business dates (the store partitions are pruned by the semi join)."""
-    return incremental.published_runs_of(store, dates)
-
-
 def _touched_dates(store: LatestRowStore, batch: DataFrame) -> list[dt.date | None]:
     """Business dates a micro-batch changes: its own, plus the stored dates of runs it moves elsewhere."""
     previous = store.partitions_of(runs.keyed_reports(batch).where(F.col("run_id").isNotNull()))
@@ -139,7 +134,7 @@ def start_run_log_stream(
             # As an Arrow table, the dates need no Python workers.
             dates = spark.createDataFrame(pa.table({"business_date": pa.array(days, pa.date32())}))
             # The touched dates' published runs feed up to three tables; keep them for this micro-batch.
-            touched = _touched_runs(store, dates).persist()
+            touched = incremental.published_runs_of(store, days).persist()
             if "mart" in maintain:
                 _overwrite_dates(_mart_rows(touched, jobs, dates), tables.mart)
             if "incident_patterns" in maintain:

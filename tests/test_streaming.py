@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -144,6 +145,20 @@ def test_touched_dates_are_looked_up_once_for_a_micro_batch(spark, scratch, monk
     assert sorted((r.run_id, str(r.business_date)) for r in stored) == [("moved", "2024-01-05"), ("undated", "None")]
 
 
+def test_published_runs_of_some_dates_are_read_from_their_partitions_only(spark, scratch):
+    store = incremental.run_report_store(spark, f"{scratch}/store")
+    log = b.golden_run_log(spark)
+    incremental.merge_run_reports(store, log, "b1")
+    days = [b.d("2024-01-01"), b.d("2024-01-02"), None]
+    found = incremental.published_runs_of(store, days)
+    expected = runs.run_log_ingest(log).where(F.col("business_date").isin(days[:2]))
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and "2024-01-01" in filters[1]
+    assert incremental.published_runs_of(store, [None]).count() == 0
+
+
 def test_replay_after_the_merge_renews_the_date_that_a_run_left(spark, scratch, monkeypatch):
     first, later = _moved_run_reports(spark)
     _run_stream(spark, scratch, first)
