daily_health_stream: renew the mart in one pass over the changed runs

Symptom: After each micro-batch, all columns of the changed dates' runs, error messages included, were cached to fill one table, and its aggregation was planned a second time to find dates without runs.
Evidence: For 1.48 million reports in three deliveries, the job took 1,349 JVM CPU seconds a GB, read 14,978,387 rows, shuffled 573 MB and planned 62 exchanges; filling the cache was its costliest stage.
Fix: Runs are cached only where several tables share them. The mart joins its rows to the changed dates once; pattern and hourly parts get an empty row for every changed date, hidden on read, instead of a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 980 s, shuffle 5.80 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 26.23 -> 13.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5383 -> 4108 s, shuffle 34.96 -> 30.67 GB, spill 0.00 -> 0.00 GB, read 155.87 -> 78.35 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1114 -> 1018 s, shuffle 5.79 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 25.26 -> 12.89 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -133,15 +133,18 @@ def start_run_log_stream(
         if derived:
             # As an Arrow table, the dates need no Python workers.
             dates = spark.createDataFrame(pa.table({"business_date": pa.array(days, pa.date32())}))
-            # The touched dates' published runs feed up to three tables; keep them for this micro-batch.
-            touched = incremental.published_runs_of(store, days).persist()
+            touched = incremental.published_runs_of(store, days)
+            if len(derived) > 1:
+                # Several tables share the runs; a single one reads just the columns that it needs, once.
+                touched.persist()
             if "mart" in maintain:
                 _overwrite_dates(_mart_rows(touched, jobs, dates), tables.mart)
             if "incident_patterns" in maintain:
                 _overwrite_dates(_pattern_parts(touched, dates), tables.pattern_parts)
             if "hourly" in maintain:
                 _overwrite_dates(_hourly_parts(touched, dates), tables.hourly_parts)
-            touched.unpersist()
+            if len(derived) > 1:
+                touched.unpersist()
         batch.unpersist()
 
     writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -156,15 +159,8 @@ MART_COLUMNS = schemas.MART_DAILY_JOB_HEALTH.fieldNames()
 
 def _mart_rows(touched: DataFrame, jobs: DataFrame, dates: DataFrame) -> DataFrame:
     """Mart rows of the touched dates; a date left without catalogued runs gets a zero row."""
-    rows = health.daily_job_health(touched, jobs)
-    empty = dates.join(rows.select("business_date"), "business_date", "left_anti").select(
-        "business_date",
-        *[F.lit(0).cast("long").alias(c) for c in ("total_runs", "successful_runs", "failed_runs", "sla_breaches")],
-        F.lit(None).cast("double").alias("success_rate"),
-        F.lit(None).cast("double").alias("avg_duration_seconds"),
-        F.lit(None).cast("long").alias("total_rows_written"),
-    )
-    return rows.select(*MART_COLUMNS).unionByName(empty)
+    rows = dates.join(health.daily_job_health(touched, jobs), "business_date", "left")
+    return rows.fillna(0, ["total_runs", "successful_runs", "failed_runs", "sla_breaches"]).select(*MART_COLUMNS)
 
 
 def read_stream_mart(spark: SparkSession, tables: RunStreamTables) -> DataFrame:
@@ -181,7 +177,7 @@ PATTERN_PART_SCHEMA = (
 
 
 def _pattern_parts(touched: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per touched date: coded failures per (code, job); a date without any keeps an empty marker row."""
+    """Per touched date: coded failures per (code, job), and an empty row that replaces the date even if it has none."""
     parts = (
         incidents.coded_failures(touched)
         .groupBy("business_date", "error_code", "job_id")
@@ -191,15 +187,7 @@ def _pattern_parts(touched: DataFrame, dates: DataFrame) -> DataFrame:
             F.max("started_at").alias("last_seen"),
         )
     )
-    empty = dates.join(parts.select("business_date"), "business_date", "left_anti").select(
-        F.lit(None).cast("string").alias("error_code"),
-        F.lit(None).cast("string").alias("job_id"),
-        F.lit(0).cast("long").alias("n"),
-        F.lit(None).cast("timestamp").alias("first_seen"),
-        F.lit(None).cast("timestamp").alias("last_seen"),
-        "business_date",
-    )
-    return parts.select("error_code", "job_id", "n", "first_seen", "last_seen", "business_date").unionByName(empty)
+    return parts.unionByName(dates.withColumn("n", F.lit(0).cast("long")), allowMissingColumns=True)
 
 
 def read_stream_patterns(spark: SparkSession, tables: RunStreamTables, playbook: DataFrame, min_occurrences: int = 2) -> DataFrame:
@@ -224,17 +212,11 @@ HOURLY_PART_SCHEMA = "window_start TIMESTAMP, runs BIGINT, failed_runs BIGINT, b
 
 
 def _hourly_parts(touched: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per touched business date: runs and failures per one-hour tumbling window of start time."""
+    """Per touched date: runs and failures per one-hour window of start time, and an empty row that replaces the date."""
     parts = touched.groupBy("business_date", F.window("started_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("runs"), count_where(F.col("status") == RUN_FAILED).alias("failed_runs")
     )
-    empty = dates.join(parts.select("business_date"), "business_date", "left_anti").select(
-        F.lit(None).cast("timestamp").alias("window_start"),
-        F.lit(0).cast("long").alias("runs"),
-        F.lit(0).cast("long").alias("failed_runs"),
-        "business_date",
-    )
-    return parts.select("window_start", "runs", "failed_runs", "business_date").unionByName(empty)
+    return parts.unionByName(dates.withColumn("runs", F.lit(0).cast("long")), allowMissingColumns=True)
 
 
 def read_stream_hourly(spark: SparkSession, tables: RunStreamTables) -> DataFrame:

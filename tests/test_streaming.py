@@ -159,6 +159,26 @@ def test_published_runs_of_some_dates_are_read_from_their_partitions_only(spark,
     assert incremental.published_runs_of(store, [None]).count() == 0
 
 
+def test_tables_kept_per_date_read_the_store_once_without_messages(spark, scratch):
+    store = incremental.run_report_store(spark, f"{scratch}/store")
+    incremental.merge_run_reports(store, b.golden_run_log(spark), "b1")
+    jobs = spark.createDataFrame(catalog.job_catalog_load(b.golden_catalog(spark)).collect(), schemas.BATCH_JOBS)
+    days = [b.d("2024-01-01"), b.d("2030-01-01")]
+    dates = spark.createDataFrame([(day,) for day in days], "business_date DATE")
+    touched = incremental.published_runs_of(store, days)
+    for rows in (
+        stream._mart_rows(touched, jobs, dates),
+        stream._pattern_parts(touched, dates),
+        stream._hourly_parts(touched, dates),
+    ):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "error_message" not in plan
+        assert {r.business_date for r in rows.collect()} == set(days)
+    mart = {r.business_date: r for r in stream._mart_rows(touched, jobs, dates).collect()}
+    assert mart[days[0]].total_runs > 0
+    assert tuple(mart[days[1]])[1:] == (0, 0, 0, 0, None, None, None)
+
+
 def test_replay_after_the_merge_renews_the_date_that_a_run_left(spark, scratch, monkeypatch):
     first, later = _moved_run_reports(spark)
     _run_stream(spark, scratch, first)
